@@ -32,9 +32,9 @@ def is_object(expr: str) -> str:
 def parse_envelopes(log: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``kind`` (tombstone / unreadable / change) and ``env`` (the unwrapped envelope).
 
-    All other input columns are kept.  ``env`` is null unless kind is ``change``.
+    All input columns are kept (unused ones are pruned by the optimizer).  ``env`` is null unless kind is ``change``.
     """
-    keep = [c for c in log.columns if c != value_col]
+    keep = list(log.columns)
     parsed = log.select(*keep, F.col(value_col).isNull().alias("_is_tombstone"),
                         F.expr(f"try_parse_json(cast(`{value_col}` as string))").alias("_v"))
     payload = "variant_get(_v, '$.payload')"

@@ -348,3 +348,136 @@ def strip_ddl_backticks(history: DataFrame) -> DataFrame:
     """(offset, ddl_plain): each non-null DDL with every backtick removed."""
     ev = extract_ddl(history)
     return ev.where(F.col("ddl").isNotNull()).select("offset", strip_backticks("ddl").alias("ddl_plain"))
+
+
+# ---------------------------------------------------------------------------
+# Folding the DDL log into current column lists
+# ---------------------------------------------------------------------------
+# Chains of LIKE / RENAME copies are resolved this many levels deep.
+COPY_ROUNDS = 4
+
+
+def _pack(offset: Column, stmt_pos: Column, action_pos: Column, ordinal: Column) -> Column:
+    """One sortable long for a position in the DDL log (statement, action, column)."""
+    return ((offset.cast("long") * 1000 + stmt_pos) * 1000 + action_pos) * 10000 + ordinal
+
+
+def _seq(major: Column, minor: Column | None = None) -> Column:
+    return F.struct(major.alias("major"), (minor if minor is not None else F.lit(0).cast("long")).alias("minor"))
+
+
+def declared_type_text_expr() -> Column:
+    return F.when(F.col("type_args").isNotNull(), F.concat(F.col("base_type"), F.lit("("), F.col("type_args"), F.lit(")"))) \
+        .otherwise(F.col("base_type"))
+
+
+def column_events(events: DataFrame) -> DataFrame:
+    """Column-level DDL events: (table_name, seq, op, column_name, column_type, src_table).
+
+    ``op`` is ``reset`` (CREATE, LIKE or RENAME target starts over), ``gone`` (DROP, or the old
+    name of a RENAME), ``copy`` (take ``src_table``'s columns as of ``seq``), ``add``, ``drop``,
+    ``modify`` or ``rename`` (a CHANGE COLUMN's new name, which keeps the old column's slot).
+    """
+    st = ddl_statements(events)
+    creates = create_table_events(events)
+    cols = column_catalog(creates)
+    zero = F.lit(0)
+    at_stmt = _pack(F.col("offset"), F.col("stmt_pos"), zero, zero)
+    at_action = _pack(F.col("offset"), F.col("stmt_pos"), F.col("action_pos"), zero)
+    likes = st.where(~F.col("stmt").rlike(CREATE_WITH_BODY) & F.col("stmt").rlike(CREATE_LIKE)).select(
+        "offset", "stmt_pos", _last_part(F.regexp_extract("stmt", CREATE_LIKE, 1)).alias("table_name"),
+        _last_part(F.regexp_extract("stmt", CREATE_LIKE, 2)).alias("src_table"))
+    alters = alter_table_events(events)
+    renames = alters.where(F.col("action") == "rename_table")
+    drops = st.where(F.col("stmt").rlike(DROP_TABLE)).select(
+        "offset", "stmt_pos",
+        F.explode(F.transform(_items(F.regexp_extract("stmt", DROP_TABLE, 1)),
+                              lambda x: _last_part(F.regexp_extract(F.trim(x), rf"^({QUALIFIED})", 1)))).alias("table_name"))
+
+    def col_action(action: str, op: str, name: str = "name", typ: str | None = "new_type", src: str | None = None,
+                   sub: int = 0) -> DataFrame:
+        a = alters.where(F.col("action") == action)
+        return a.select("table_name", _seq(at_action + sub).alias("seq"), F.lit(op).alias("op"),
+                        F.col(name).alias("column_name"),
+                        (F.col(typ) if typ else F.lit(None).cast("string")).alias("column_type"),
+                        (F.col(src) if src else F.lit(None).cast("string")).alias("src_table"))
+
+    parts = [
+        creates.select("table_name", _seq(at_stmt).alias("seq"), F.lit("reset").alias("op")),
+        cols.select("table_name", _seq(_pack(F.col("offset"), F.col("stmt_pos"), zero, F.col("ordinal"))).alias("seq"),
+                    F.lit("add").alias("op"), "column_name", declared_type_text_expr().alias("column_type")),
+        likes.select("table_name", _seq(at_stmt).alias("seq"), F.lit("reset").alias("op")),
+        likes.select("table_name", _seq(at_stmt + 1).alias("seq"), F.lit("copy").alias("op"), "src_table"),
+        renames.select(F.col("new_name").alias("table_name"), _seq(at_action).alias("seq"), F.lit("reset").alias("op")),
+        renames.select(F.col("new_name").alias("table_name"), _seq(at_action + 1).alias("seq"), F.lit("copy").alias("op"),
+                       F.col("name").alias("src_table")),
+        renames.select("table_name", _seq(at_action + 2).alias("seq"), F.lit("gone").alias("op")),
+        drops.select("table_name", _seq(at_stmt).alias("seq"), F.lit("gone").alias("op")),
+        col_action("add_column", "add"),
+        col_action("drop_column", "drop", typ=None),
+        col_action("modify_column", "modify"),
+        col_action("change_column", "drop", typ=None),
+        col_action("change_column", "rename", name="new_name", src="name", sub=1),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder."""
+    from ..session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _after_last_reset(ev: DataFrame) -> DataFrame:
+    """Events at or after each table's last reset or removal."""
+    resets = ev.where(F.col("op").isin("reset", "gone")).groupBy("table_name").agg(F.max("seq").alias("_r"))
+    return ev.join(resets, "table_name", "left").where(F.col("_r").isNull() | (F.col("seq") >= F.col("_r"))).drop("_r")
+
+
+def evolve_catalog(events: DataFrame) -> DataFrame:
+    """Each table's current columns after folding CREATE, LIKE, ALTER, RENAME and DROP in log order.
+
+    LIKE and RENAME copy the source table's column events as of the copy, placed at the copy's
+    position (their own order kept).  Output: (table_name, ordinal, column_name, column_type)
+    for tables that exist at the end of the log.
+    """
+    # Each round refers to the event table three times; checkpointing it (a small table) keeps
+    # the plan from growing with every round.
+    ev = _cut(column_events(events))
+    for _ in range(COPY_ROUNDS):
+        copies = ev.where(F.col("op") == "copy").select(F.col("table_name").alias("dst"), F.col("seq").alias("at"),
+                                                        F.col("src_table").alias("src"))
+        src_ev = ev.where(F.col("op") != "copy").withColumnRenamed("table_name", "src").drop("src_table") \
+            .withColumnRenamed("column_type", "column_type").withColumn("src_table", F.lit(None).cast("string"))
+        cand = src_ev.join(copies, "src").where(F.col("seq") < F.col("at"))
+        last = cand.where(F.col("op").isin("reset", "gone")).groupBy("dst", "at").agg(F.max("seq").alias("_r"))
+        kept = cand.join(last, ["dst", "at"], "left").where(F.col("_r").isNull() | (F.col("seq") > F.col("_r"))) \
+            .where(F.col("op").isin("add", "drop", "modify", "rename"))
+        copied = kept.select(F.col("dst").alias("table_name"),
+                             _seq(F.col("at.major"), F.col("seq.major")).alias("seq"),
+                             "op", "column_name", "column_type", "src_table")
+        ev = _cut(ev.where(F.col("op") != "copy").unionByName(copied)
+                  .dropDuplicates(["table_name", "seq", "op", "column_name"]))
+    col_ev = _after_last_reset(ev)
+    gone = col_ev.where(F.col("op") == "gone").select("table_name").distinct()
+    col_ev = col_ev.where(F.col("op").isin("add", "drop", "modify", "rename")).join(gone, "table_name", "left_anti")
+    last = col_ev.groupBy("table_name", "column_name").agg(F.max(F.struct("seq", "op")).alias("last"))
+    first_add = col_ev.where(F.col("op") == "add").groupBy("table_name", "column_name").agg(F.min("seq").alias("slot"))
+    # A renamed column keeps the slot of the column it came from.
+    renamed = col_ev.where(F.col("op") == "rename").select("table_name", "column_name", F.col("src_table").alias("old"))
+    old_slot = first_add.select("table_name", F.col("column_name").alias("old"), F.col("slot").alias("old_slot"))
+    slots = renamed.join(old_slot, ["table_name", "old"], "left").groupBy("table_name", "column_name") \
+        .agg(F.min("old_slot").alias("rename_slot"))
+    typed = col_ev.where(F.col("column_type").isNotNull()).groupBy("table_name", "column_name").agg(
+        F.max(F.struct("seq", "column_type")).alias("t"))
+    exists = last.where(F.col("last.op").isin("add", "modify", "rename")) \
+        .join(first_add, ["table_name", "column_name"], "left").join(slots, ["table_name", "column_name"], "left") \
+        .join(typed, ["table_name", "column_name"], "left")
+    # One table's column list is short, so ranking its columns in one window is bounded.
+    w = Window.partitionBy("table_name").orderBy(F.coalesce("rename_slot", "slot"), "column_name")
+    return exists.select("table_name", F.row_number().over(w).cast("int").alias("ordinal"), "column_name",
+                         F.col("t.column_type").alias("column_type"))
