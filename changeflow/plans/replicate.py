@@ -54,6 +54,34 @@ def latest_changes(good: DataFrame, keys: list[str] | None = None) -> DataFrame:
                       (~F.col("w.is_d") & (F.col("_any_delete") == 1)).alias("_fresh"))
 
 
+def winners_and_quarantine(recs: DataFrame, keys: list[str]) -> DataFrame:
+    """One aggregation that yields both the latest change per key and the distinct bad records.
+
+    Good records group by their key, bad records by their log position, so a single parse and a
+    single shuffle produce the change set (``_bad`` false) and the quarantine (``_bad`` true,
+    one row per position with its reason and text).  Tombstones are dropped.
+    """
+    bad = F.col("reason").isNotNull()
+    usable = recs.where(bad | (F.col("kind") == "change"))
+    key_cols = [F.when(~bad, F.col(k)).alias(k) for k in keys]
+    group = F.struct(bad.alias("_bad"), *key_cols,
+                     F.when(bad, F.col("topic")).alias("_topic"), F.when(bad, F.col("partition")).alias("_partition"),
+                     F.when(bad, F.col("offset")).alias("_offset"))
+    is_d = F.coalesce(F.col("op") == "d", F.lit(False))
+    agg = usable.groupBy(group.alias("g")).agg(
+        F.max_by("after", F.struct("offset", "partition")).alias("after"),
+        F.max(F.struct("offset", "partition", is_d.alias("is_d"))).alias("w"),
+        F.max(is_d.cast("int")).alias("_any_delete"),
+        F.first(F.when(bad, F.col("reason"))).alias("reason"),
+        F.first(F.when(bad, F.col("value").cast("string"))).alias("value_text"),
+    )
+    return agg.select(F.col("g._bad").alias("_bad"), *[F.col(f"g.{k}").alias(k) for k in keys],
+                      F.col("g._topic").alias("topic"), F.col("g._partition").alias("partition"),
+                      F.col("g._offset").alias("offset"), "reason", "value_text", "after",
+                      F.col("w.offset").alias("win_offset"), F.col("w.is_d").alias("_delete"),
+                      (~F.col("w.is_d") & (F.col("_any_delete") == 1)).alias("_fresh"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and continue from there."""
     checkpoint_root(df.sparkSession)
@@ -131,10 +159,10 @@ def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_
     empty).  Bad records are appended to ``quarantine_store`` when given.
     """
     keys = keys or ["id"]
-    recs = classified(table_log)
+    both = materialize(winners_and_quarantine(classified(table_log), keys))
     if quarantine_store:
-        qr.quarantined(recs).write.mode("append").parquet(quarantine_store)
-    good = recs.where((F.col("kind") == "change") & F.col("reason").isNull())
-    winners = materialize(latest_changes(good, keys))
+        both.where(F.col("_bad")).select("topic", "partition", "offset", "reason", "value_text") \
+            .write.mode("append").parquet(quarantine_store)
+    winners = both.where(~F.col("_bad")).select(*keys, "after", "_delete", "_fresh")
     return apply_winners(spark, winners, winners.count(), declared_catalog_rows, target, store, keys,
                          add_new_columns)

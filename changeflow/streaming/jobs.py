@@ -85,9 +85,11 @@ def stream_to_json(stream: DataFrame, server: str, database: str, out: str, chec
 def typed_table_stream(stream: DataFrame, topic: str, rules) -> DataFrame:
     """One table's readable records with an integer id, typed by ``rules``."""
     ch = changes(distinct_positions(stream.where(F.col("topic") == topic)))
-    good = ch.where((F.col("kind") == "change") & F.col("after").isNotNull() & F.col("id").isNotNull()
-                    & (F.coalesce(F.col("op"), F.lit("")) != "d"))
-    return decode_image(good, [r for r in rules if r.name != "id"], keep=["partition", "offset", "op", "id"])
+    after_id = F.schema_of_variant(F.try_variant_get("after", "$.id", "variant"))
+    good = ch.where((F.col("kind") == "change") & F.col("after").isNotNull()
+                    & after_id.isin("BIGINT", "INT", "SMALLINT", "TINYINT"))
+    return decode_image(good.withColumn("id", F.try_variant_get("after", "$.id", "bigint")),
+                        [r for r in rules if r.name != "id"], keep=["partition", "offset", "op", "id"])
 
 
 def stream_to_parquet(stream: DataFrame, topic: str, rules, out: str, checkpoint: str) -> None:
