@@ -89,8 +89,14 @@ def declared_rules(catalog_rows: list) -> list[ColumnRule]:
 
 def observed_schema(images: DataFrame, image: str = "after") -> list[tuple[str, str]]:
     """[(member, merged VARIANT type)] across all images of a batch (one distributed aggregation)."""
-    row = images.where(F.col(image).isNotNull()).agg(F.schema_of_variant_agg(image).alias("s")).first()
-    return split_object_schema(row["s"]) if row and row["s"] else []
+    return observed_schema_and_count(images, image)[0]
+
+
+def observed_schema_and_count(images: DataFrame, image: str = "after") -> tuple[list[tuple[str, str]], int]:
+    """The merged member types of the non-null images, and the number of rows, in one aggregation."""
+    row = images.agg(F.schema_of_variant_agg(image).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    fields = split_object_schema(row["s"]) if row and row["s"] else []
+    return fields, int(row["n"]) if row else 0
 
 
 def inferred_rules(images: DataFrame, image: str = "after") -> list[ColumnRule]:

@@ -24,7 +24,7 @@ from ..functions.decode import ColumnRule
 from ..functions.envelope import changes
 from ..operators import quarantine as qr
 from ..operators.merge import apply_changes
-from ..operators.typing import declared_rules, decode_image, observed_schema, table_rules
+from ..operators.typing import declared_rules, decode_image, observed_schema, observed_schema_and_count, table_rules
 from ..session import checkpoint_root
 from ..sinks.tables import VersionedTable
 
@@ -99,13 +99,14 @@ class TableResult:
 
 
 def image_rules(winners: DataFrame, declared: list[ColumnRule], target_columns: list[tuple[str, str]] | None,
-                keys: list[str], add_new_columns: bool) -> list[ColumnRule]:
+                keys: list[str], add_new_columns: bool, observed: list[tuple[str, str]] | None = None) -> list[ColumnRule]:
     """Decode rules for the image columns of a change set.
 
     Image columns are the members found in the winning images (a column absent from the whole
     batch is not touched).  Types come from the target, else the declaration, else the data.
     """
-    observed = observed_schema(winners.where(~F.col("_delete")))
+    if observed is None:
+        observed = observed_schema(winners.where(~F.col("_delete")))
     rules = table_rules(declared, observed, target_columns)
     seen = {name for name, _ in observed}
     target_names = {n for n, _ in (target_columns or [])}
@@ -129,13 +130,19 @@ def empty_target(spark: SparkSession, rules: list[ColumnRule], keys: list[str])
     return spark.createDataFrame([], cols)
 
 
-def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int, declared_catalog_rows: list,
+def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None, declared_catalog_rows: list,
                   target: DataFrame | None, store: VersionedTable, keys: list[str],
                   add_new_columns: bool = True) -> TableResult:
-    """Type materialised winners, merge them into ``target`` (None: start empty) and commit a version."""
+    """Type materialised winners, merge them into ``target`` (None: start empty) and commit a version.
+
+    ``n_changes`` (the change set's row count) is taken from the schema aggregation when not given.
+    """
     declared = declared_rules(declared_catalog_rows)
     tcols = [(f.name, f.dataType.simpleString()) for f in target.schema.fields] if target is not None else None
-    rules = image_rules(winners, declared, tcols, keys, add_new_columns)
+    observed, n_rows = observed_schema_and_count(
+        winners.select(F.when(~F.col("_delete"), F.col("after")).alias("after")))
+    n_changes = n_rows if n_changes is None else n_changes
+    rules = image_rules(winners, declared, tcols, keys, add_new_columns, observed)
     if target is None:
         observed_names = {r.name for r in rules}
         base_rules = [r for r in declared if r.name not in keys]
@@ -164,5 +171,4 @@ def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_
         both.where(F.col("_bad")).select("topic", "partition", "offset", "reason", "value_text") \
             .write.mode("append").parquet(quarantine_store)
     winners = both.where(~F.col("_bad")).select(*keys, "after", "_delete", "_fresh")
-    return apply_winners(spark, winners, winners.count(), declared_catalog_rows, target, store, keys,
-                         add_new_columns)
+    return apply_winners(spark, winners, None, declared_catalog_rows, target, store, keys, add_new_columns)
