@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.decode import ColumnRule, rule_for_spark_type
 from ..functions.envelope import changes
 from ..operators import merge, offsets, topics
-from ..operators.typing import declared_rules, decode_image
+from ..operators.typing import declared_rules, decode_image, observed_schema_count_bytes
 from ..plans import replicate as rp
 from ..plans.runs import replicate_all, replicate_in_batches
 from ..session import new_work_dir
@@ -120,16 +120,17 @@ def warehouse_json_load_job(spark: SparkSession, folder: str) -> DataFrame:
     target = snapshot(spark, folder)
     good = rp.classified(table_log(spark, folder, SHIPMENTS)).where((F.col("kind") == "change") & F.col("reason").isNull())
     winners = rp.materialize(rp.latest_changes(good, KEYS))
-    n = winners.count()
+    observed, n, n_bytes = observed_schema_count_bytes(
+        winners.select(F.when(~F.col("_delete"), F.col("after")).alias("after")))
     declared = declared_rules(declared_columns(spark, folder, SHIPMENTS))
     tcols = [(f.name, f.dataType.simpleString()) for f in target.schema.fields]
-    rules = rp.image_rules(winners, declared, tcols, KEYS, True)
+    rules = rp.image_rules(winners, declared, tcols, KEYS, True, observed)
     typed = rp.typed_changes(winners, rules, KEYS)
     staging = f"{work}/staging/{SHIPMENTS}"
     stage_json(typed, staging)
     loaded = read_staged_json(spark, staging, typed.schema)
     store = VersionedTable(spark, f"{work}/{SHIPMENTS}")
-    path = store.commit(merge.apply_changes(target, loaded, KEYS, broadcast_rows=n))
+    path = store.commit(merge.apply_changes(target, loaded, KEYS, broadcast_rows=n, broadcast_bytes=n_bytes))
     fs.delete_own(spark, staging)
     return spark.read.parquet(path)
 

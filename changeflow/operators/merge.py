@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Changes with at most this many rows are broadcast to the target scan.
+# A change set is broadcast to the target scan only when both its counted rows and its
+# measured size (JSON bytes of its images) are within these bounds.
 BROADCAST_CHANGES = 2_000_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def _out_columns(target: DataFrame, changes: DataFrame, keys: list[str], add_new: bool) -> list[str]:
@@ -64,12 +66,12 @@ def upsert(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_new_columns: bool = True,
-                  broadcast_rows: int | None = None) -> DataFrame:
+                  broadcast_rows: int | None = None, broadcast_bytes: int | None = None) -> DataFrame:
     """Apply upserts, deletes and re-creates to ``target`` by key.
 
-    ``changes`` must hold one row per key.  ``broadcast_rows`` is its row count when the
-    caller has counted it (e.g. after a checkpoint); below ``BROADCAST_CHANGES`` the
-    broadcast strategy is used.
+    ``changes`` must hold one row per key.  ``broadcast_rows`` and ``broadcast_bytes`` are its
+    measured row count and size when the caller has them (e.g. after a checkpoint); within
+    ``BROADCAST_CHANGES`` rows and ``BROADCAST_BYTES`` the broadcast strategy is used.
     """
     out = _out_columns(target, changes, keys, add_new_columns)
     image = [c for c in changes.columns if c not in ("_delete", "_fresh") and c not in keys]
@@ -100,7 +102,9 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
 
     fresh_inserts = insert_row(renamed.where(F.col("_fresh") & ~F.col("_delete")))
     c_side = renamed.withColumn("_c", F.lit(True))
-    if broadcast_rows is not None and broadcast_rows <= BROADCAST_CHANGES:
+    small_enough = (broadcast_rows is not None and broadcast_rows <= BROADCAST_CHANGES
+                    and (broadcast_bytes is None or broadcast_bytes <= BROADCAST_BYTES))
+    if small_enough:
         small = F.broadcast(c_side)
         # Target rows: untouched ones pass, updated ones take the image, deleted or re-created ones go.
         kept = target.join(small, keys, "left").where(F.col("_c").isNull() | (~F.col("_delete") & ~F.col("_fresh")))

@@ -94,9 +94,16 @@ def observed_schema(images: DataFrame, image: str = "after") -> list[tuple[str,
 
 def observed_schema_and_count(images: DataFrame, image: str = "after") -> tuple[list[tuple[str, str]], int]:
     """The merged member types of the non-null images, and the number of rows, in one aggregation."""
-    row = images.agg(F.schema_of_variant_agg(image).alias("s"), F.count(F.lit(1)).alias("n")).first()
+    fields, n, _ = observed_schema_count_bytes(images, image)
+    return fields, n
+
+
+def observed_schema_count_bytes(images: DataFrame, image: str = "after") -> tuple[list[tuple[str, str]], int, int]:
+    """Merged member types, row count and total JSON size of the images, in one aggregation."""
+    row = images.agg(F.schema_of_variant_agg(image).alias("s"), F.count(F.lit(1)).alias("n"),
+                     F.sum(F.octet_length(F.to_json(image))).alias("b")).first()
     fields = split_object_schema(row["s"]) if row and row["s"] else []
-    return fields, int(row["n"]) if row else 0
+    return fields, int(row["n"]) if row else 0, int(row["b"] or 0) if row else 0
 
 
 def inferred_rules(images: DataFrame, image: str = "after") -> list[ColumnRule]:

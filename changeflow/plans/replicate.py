@@ -24,7 +24,7 @@ from ..functions.decode import ColumnRule
 from ..functions.envelope import changes
 from ..operators import quarantine as qr
 from ..operators.merge import apply_changes
-from ..operators.typing import declared_rules, decode_image, observed_schema, observed_schema_and_count, table_rules
+from ..operators.typing import declared_rules, decode_image, observed_schema, observed_schema_count_bytes, table_rules
 from ..session import checkpoint_root
 from ..sinks.tables import VersionedTable
 
@@ -139,7 +139,7 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
     """
     declared = declared_rules(declared_catalog_rows)
     tcols = [(f.name, f.dataType.simpleString()) for f in target.schema.fields] if target is not None else None
-    observed, n_rows = observed_schema_and_count(
+    observed, n_rows, n_bytes = observed_schema_count_bytes(
         winners.select(F.when(~F.col("_delete"), F.col("after")).alias("after")))
     n_changes = n_rows if n_changes is None else n_changes
     rules = image_rules(winners, declared, tcols, keys, add_new_columns, observed)
@@ -151,7 +151,8 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
         target = empty_target(spark, base_rules, keys)
         rules = [r for r in base_rules if r.name in observed_names]
     changes_df = typed_changes(winners, rules, keys)
-    merged = apply_changes(target, changes_df, keys, add_new_columns=add_new_columns, broadcast_rows=n_changes)
+    merged = apply_changes(target, changes_df, keys, add_new_columns=add_new_columns, broadcast_rows=n_changes,
+                           broadcast_bytes=n_bytes)
     path = store.commit(merged)
     return TableResult(table="", status="ok", path=path, n_changes=n_changes, columns=merged.columns)
 
