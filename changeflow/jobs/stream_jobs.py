@@ -94,5 +94,5 @@ def replicate_stream_job(spark: SparkSession, folder: str) -> DataFrame:
         declared.setdefault(r["table_name"], []).append(r)
     for _ in range(RESTARTS):
         sj.replicate_stream(change_stream(spark, folder), SERVER, DATABASE, declared, f"{work}/tables",
-                            {SHIPMENTS: snapshot(spark, folder)}, f"{work}/checkpoint")
+                            {SHIPMENTS: snapshot(spark, folder)}, f"{work}/checkpoint", f"{work}/quarantine")
     return VersionedTable(spark, f"{work}/tables/{SHIPMENTS}").read()

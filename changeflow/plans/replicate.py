@@ -159,17 +159,19 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
 
 def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_rows: list,
                     target: DataFrame | None, store: VersionedTable, keys: list[str] | None = None,
-                    add_new_columns: bool = True, quarantine_store: str | None = None) -> TableResult:
+                    add_new_columns: bool = True, quarantine_store: str | None = None,
+                    quarantine_mode: str = "append") -> TableResult:
     """Apply one table's records to its current-state table and commit a new version.
 
     ``table_log`` holds the table's log rows; ``declared_catalog_rows`` its latest CREATE TABLE
     columns (collected catalog rows, possibly empty); ``target`` the current state (None: start
-    empty).  Bad records are appended to ``quarantine_store`` when given.
+    empty).  Bad records are written to ``quarantine_store`` when given (``quarantine_mode``
+    ``overwrite`` makes a retried run rewrite the same folder instead of appending again).
     """
     keys = keys or ["id"]
     both = materialize(winners_and_quarantine(classified(table_log), keys))
     if quarantine_store:
         both.where(F.col("_bad")).select("topic", "partition", "offset", "reason", "value_text") \
-            .write.mode("append").parquet(quarantine_store)
+            .write.mode(quarantine_mode).parquet(quarantine_store)
     winners = both.where(~F.col("_bad")).select(*keys, "after", "_delete", "_fresh")
     return apply_winners(spark, winners, None, declared_catalog_rows, target, store, keys, add_new_columns)

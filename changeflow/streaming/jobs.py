@@ -197,22 +197,25 @@ def stream_schema_catalog(history_stream: DataFrame, store: VersionedTable, chec
 
 
 def replicate_stream(stream: DataFrame, server: str, database: str, declared: dict[str, list],
-                     tables_root: str, initial: dict[str, DataFrame], checkpoint: str) -> None:
+                     tables_root: str, initial: dict[str, DataFrame], checkpoint: str,
+                     quarantine_root: str | None = None) -> None:
     """Keep every table's current state up to date from the change stream.
 
     Each micro-batch is applied per table with the batch replication plan; a retried
-    micro-batch re-applies the same changes, which leaves the table unchanged.
+    micro-batch re-applies the same changes, which leaves the table unchanged.  Bad records
+    go to ``quarantine_root/batch_id=<n>/table=<t>``, overwritten if the batch is retried.
     """
     deduped = distinct_positions(stream.where(in_database(server, database)))
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch = rp.materialize(batch)
         for row in batch.select("topic").distinct().collect():
             topic = row["topic"]
             table = topic.split(".")[2]
             store = VersionedTable(batch.sparkSession, f"{tables_root}/{table}")
             target = store.read() if store.exists() else initial.get(table)
+            quarantine = f"{quarantine_root}/batch_id={batch_id}/table={table}" if quarantine_root else None
             rp.replicate_table(batch.sparkSession, batch.where(F.col("topic") == topic), declared.get(table, []),
-                               target, store, ["id"])
+                               target, store, ["id"], quarantine_store=quarantine, quarantine_mode="overwrite")
 
     run_available(deduped.writeStream.foreachBatch(write), checkpoint)
