@@ -38,3 +38,14 @@ def test_other_paths_equal_batch_replication(spark, sf001, job):
 def test_bootstrap_ids_are_unique(spark, odd):
     df = replication_jobs.bootstrap_shipments_job(spark, odd)
     assert df.count() == df.select("id").distinct().count()
+
+
+def test_session_time_zone_does_not_matter(spark, odd):
+    expected = rows_of_spark(replication_jobs.replicate_shipments_job(spark, odd))
+    for zone in ("America/Los_Angeles", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = rows_of_spark(replication_jobs.replicate_shipments_job(spark, odd))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert_same(got, expected)
