@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.typing import declared_rules
 from ..session import new_work_dir
+from ..sinks.state import KeyedStateTable
 from ..sinks.tables import VersionedTable
 from ..sources.tables import CHANGE_LOG_SCHEMA
 from ..streaming import jobs as sj
@@ -56,7 +57,7 @@ def stream_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_high_water_marks_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream_high_water_marks")
-    store = VersionedTable(spark, f"{work}/positions")
+    store = KeyedStateTable(spark, f"{work}/positions", ["topic", "partition"])
     for _ in range(RESTARTS):
         sj.stream_high_water_marks(change_stream(spark, folder), store, f"{work}/checkpoint")
     return store.read()
@@ -64,7 +65,7 @@ def stream_high_water_marks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream_current_state")
-    store = VersionedTable(spark, f"{work}/state")
+    store = KeyedStateTable(spark, f"{work}/state", ["table_name", "id"])
     for _ in range(RESTARTS):
         sj.stream_current_state(change_stream(spark, folder), SERVER, DATABASE, store, f"{work}/checkpoint")
     return sj.current_state_view(store.read())
@@ -72,7 +73,7 @@ def stream_current_state_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_change_counts_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream_change_counts_hourly")
-    store = VersionedTable(spark, f"{work}/counts")
+    store = KeyedStateTable(spark, f"{work}/counts", ["table_name", "window_start"])
     for _ in range(RESTARTS):
         sj.stream_change_counts_hourly(change_stream(spark, folder), SERVER, DATABASE, store, f"{work}/checkpoint")
     return store.read()

@@ -5,9 +5,10 @@ Common pattern:
 * progress lives in a checkpoint folder, so a stopped query resumes where it left off;
 * repeated copies of a log position are dropped with ``dropDuplicatesWithinWatermark`` on
   the broker timestamp (copies share it), which bounds the deduplication state;
-* sinks are either append-only file sinks (exactly-once through the checkpoint) or
-  ``foreachBatch`` writers that commit a new version of a small state table — re-running a
-  micro-batch after a failure rewrites the same version content, so retries are harmless.
+* sinks are append-only file sinks (exactly-once through the checkpoint), keyed state tables
+  whose micro-batches each overwrite their own delta folder (O(batch) per write, retries
+  harmless, periodic compaction), or ``foreachBatch`` writers that apply a batch to a
+  versioned table, which is idempotent.
 
 Each runner drives the query with ``trigger(availableNow=True)``: it processes everything
 available, stops, and a later call resumes from the checkpoint.
@@ -15,8 +16,6 @@ available, stops, and a later call resumes from the checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from ..operators import ddl, quarantine as qr
 from ..operators.topics import in_database, table_of
 from ..operators.typing import decode_image
 from ..plans import replicate as rp
+from ..sinks.state import KeyedStateTable
 from ..sinks.tables import VersionedTable
 from ..sources.tables import CHANGE_LOG_SCHEMA
 
@@ -61,12 +61,6 @@ def run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def run_with_restart(start: Callable[[], object], runs: int = 2) -> None:
-    """Run a query to completion, stop it, and start it again from its checkpoint."""
-    for _ in range(runs):
-        start()
-
-
 # ---------------------------------------------------------------------------
 # File sinks
 # ---------------------------------------------------------------------------
@@ -108,46 +102,25 @@ def stream_quarantine(stream: DataFrame, server: str, database: str, not_null: d
 # ---------------------------------------------------------------------------
 # State tables maintained with foreachBatch
 # ---------------------------------------------------------------------------
-def _merge_into(store: VersionedTable, batch: DataFrame, keys: list[str], merge: Callable[[DataFrame, DataFrame], DataFrame]):
-    current = store.read()
-    new = batch if current is None else merge(current, batch)
-    store.commit(rp.materialize(new))
-
-
-def stream_high_water_marks(stream: DataFrame, store: VersionedTable, checkpoint: str) -> None:
+def stream_high_water_marks(stream: DataFrame, store: KeyedStateTable, checkpoint: str) -> None:
     """Maintain (topic, partition, next_offset, n_records); positions never move backwards."""
     agg = distinct_positions(stream).groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("n_records"))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(store.write_batch), checkpoint)
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        b = batch.select("topic", "partition", F.col("next_offset").alias("b_next"), F.col("n_records").alias("b_n"))
-        j = current.join(b, ["topic", "partition"], "full_outer")
-        return j.select("topic", "partition", F.greatest("next_offset", "b_next").alias("next_offset"),
-                        F.greatest("n_records", "b_n").alias("n_records"))
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        _merge_into(store, batch, ["topic", "partition"], merge)
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
+def stream_current_state(stream: DataFrame, server: str, database: str, store: KeyedStateTable, checkpoint: str) -> None:
+    """Maintain, per (table_name, id), the latest change (deletes kept as markers) and its change count.
 
-def stream_current_state(stream: DataFrame, server: str, database: str, store: VersionedTable, checkpoint: str) -> None:
-    """Maintain, per (table_name, id), the latest change (deletes kept as markers) and its change count."""
+    The streaming aggregation keeps the per-key state in Spark's state store and emits only the
+    keys a micro-batch touched; an older offset arriving later never wins because the state
+    keeps the maximum by offset.
+    """
     ch = changes(distinct_positions(stream.where(in_database(server, database))))
     keyed = ch.where((F.col("kind") == "change") & F.col("id").isNotNull())
     agg = keyed.groupBy(table_of("topic").alias("table_name"), "id").agg(
         F.max(F.struct("offset", "partition", "op", "source_ms")).alias("w"), F.count(F.lit(1)).alias("n_changes"))
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        b = batch.select("table_name", "id", F.col("w").alias("b_w"), F.col("n_changes").alias("b_n"))
-        j = current.join(b, ["table_name", "id"], "full_outer")
-        return j.select("table_name", "id", F.greatest("w", "b_w").alias("w"),
-                        F.greatest("n_changes", "b_n").alias("n_changes"))
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        _merge_into(store, batch, ["table_name", "id"], merge)
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(agg.writeStream.outputMode("update").foreachBatch(store.write_batch), checkpoint)
 
 
 def current_state_view(state: DataFrame) -> DataFrame:
@@ -158,25 +131,18 @@ def current_state_view(state: DataFrame) -> DataFrame:
                        "n_changes")
 
 
-def stream_change_counts_hourly(stream: DataFrame, server: str, database: str, store: VersionedTable,
+def stream_change_counts_hourly(stream: DataFrame, server: str, database: str, store: KeyedStateTable,
                                 checkpoint: str) -> None:
-    """Hourly counts per table by commit time; windows stay open, so late records still count."""
+    """Hourly counts per table by commit time; windows stay open, so late records still count.
+
+    The window state is one row per (table, hour), so it stays small without a watermark.
+    """
     ch = changes(distinct_positions(stream.where(in_database(server, database))))
     good = ch.where((F.col("kind") == "change") & F.col("source_ms").isNotNull())
     agg = good.groupBy(table_of("topic").alias("table_name"),
                        F.window(F.timestamp_millis("source_ms"), "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("op") == "d", 1)).alias("n_deletes"))
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        b = batch.select("table_name", "window_start", F.col("n").alias("b_n"), F.col("n_deletes").alias("b_d"))
-        j = current.join(b, ["table_name", "window_start"], "full_outer")
-        return j.select("table_name", "window_start", F.coalesce("b_n", "n").alias("n"),
-                        F.coalesce("b_d", "n_deletes").alias("n_deletes"))
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        _merge_into(store, batch, ["table_name", "window_start"], merge)
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    run_available(agg.writeStream.outputMode("update").foreachBatch(store.write_batch), checkpoint)
 
 
 def stream_schema_catalog(history_stream: DataFrame, store: VersionedTable, checkpoint: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import changes as ch
 from changeflow.operators.topics import scan_changelog
-from changeflow.sinks.tables import VersionedTable
+from changeflow.sinks.state import KeyedStateTable
 from changeflow.sources.tables import CHANGE_LOG_SCHEMA
 from changeflow.streaming import jobs as sj
 
@@ -42,8 +42,8 @@ def test_restarted_streams_equal_batch(spark, sf001, tmp_folder):
     parts = _split_log(spark, sf001, tmp_folder, 4)
     live = os.path.join(tmp_folder, "live")
     os.makedirs(live)
-    state = VersionedTable(spark, f"{tmp_folder}/state")
-    marks = VersionedTable(spark, f"{tmp_folder}/marks")
+    state = KeyedStateTable(spark, f"{tmp_folder}/state", ["table_name", "id"], compact_every=2)
+    marks = KeyedStateTable(spark, f"{tmp_folder}/marks", ["topic", "partition"], compact_every=2)
     out_json = f"{tmp_folder}/json"
 
     def run():
