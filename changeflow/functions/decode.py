@@ -57,7 +57,7 @@ def rule_for_declared(base_type: str, type_args: str | None, is_unsigned: bool =
     if (base == "tinyint" and args == "1") or (base == "bit" and args in ("", "1")) or base in ("bool", "boolean"):
         return "boolean", "boolean"
     if base in INTEGER_WORDS or base == "year":
-        # Unsigned BIGINT ids stay bigint: row keys and references never reach 2**63.
+        # Unsigned BIGINT ids stay bigint: row keys and foreign keys never reach 2**63.
         return "bigint", "value"
     if base in DECIMAL_WORDS:
         parts = [p.strip() for p in args.split(",") if p.strip()]

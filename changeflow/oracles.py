@@ -1,4 +1,4 @@
-"""Reference SQL for the queries whose result plain SQL can state.
+"""Expected-result SQL for the queries whose result plain SQL can state.
 
 Each ``jobs/sql/<query>.sql`` file is DuckDB SQL over the input tables registered as
 views under their own names.  The statements share no decoding logic with the Spark

@@ -55,6 +55,6 @@ def assert_same(spark_rows: list[tuple], duck_rows: list[tuple]) -> None:
         return tuple((x is None, str(type(x)), str(x)) for x in r)
 
     a, b = sorted(spark_rows, key=key), sorted(duck_rows, key=key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
+    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark     {x}\n reference {y}"
+        assert x == y, f"first differing row:\n spark     {x}\n expected  {y}"

@@ -36,7 +36,7 @@ def test_stream_high_water_marks(spark, odd):
 @pytest.mark.parametrize("name,job", [("stream_change_counts_hourly", stream_jobs.stream_change_counts_hourly_job),
                                       ("parse_temporal", log_jobs.parse_temporal_job)])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, name, job, which, request):
+def test_matches_expected_sql(spark, name, job, which, request):
     folder = request.getfixturevalue(which)
     df = job(spark, folder)
     assert_same(rows_of_spark(df), rows_of_duck(duck(folder), ORACLE_SQL[name], df.columns))

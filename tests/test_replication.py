@@ -1,4 +1,4 @@
-"""Replication jobs against reference SQL, and the alternative paths against each other."""
+"""Replication jobs against expected-result SQL, and the alternative paths against each other."""
 
 import pytest
 
@@ -22,7 +22,7 @@ WITH_SQL = {
 
 @pytest.mark.parametrize("name", sorted(WITH_SQL))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, name, which, request):
+def test_matches_expected_sql(spark, name, which, request):
     folder = request.getfixturevalue(which)
     df = WITH_SQL[name](spark, folder)
     expected = rows_of_duck(duck(folder), ORACLE_SQL[name], df.columns)
