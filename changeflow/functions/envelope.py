@@ -39,11 +39,10 @@ def parse_envelopes(log: DataFrame, value_col: str = "value") -> DataFrame:
                         F.expr(f"try_parse_json(cast(`{value_col}` as string))").alias("_v"))
     payload = "variant_get(_v, '$.payload')"
     env = f"CASE WHEN {is_object('_v')} THEN CASE WHEN {is_object(payload)} THEN {payload} ELSE _v END END"
-    kind = "CASE WHEN _is_tombstone THEN 'tombstone' WHEN env IS NULL THEN 'unreadable' ELSE 'change' END"
     gen = parsed.selectExpr(*[f"`{c}`" for c in keep],
                             f"inline(array(named_struct('env', {env}, 'tomb', _is_tombstone)))")
-    return gen.selectExpr(*[f"`{c}`" for c in keep], "env",
-                          kind.replace("_is_tombstone", "tomb") + " AS kind")
+    kind = "CASE WHEN tomb THEN 'tombstone' WHEN env IS NULL THEN 'unreadable' ELSE 'change' END AS kind"
+    return gen.selectExpr(*[f"`{c}`" for c in keep], "env", kind)
 
 
 def with_change_fields(env_df: DataFrame) -> DataFrame:
@@ -90,9 +89,3 @@ def member(image: str | Column, name: str, data_type: str = "variant") -> Column
     """A member of a VARIANT object cast to ``data_type``; null when absent or not castable."""
     img = F.col(image) if isinstance(image, str) else image
     return F.try_variant_get(img, json_path(name), data_type)
-
-
-def json_text(variant_col: str | Column) -> Column:
-    """A VARIANT rendered as JSON text (numbers keep every digit)."""
-    c = F.col(variant_col) if isinstance(variant_col, str) else variant_col
-    return F.to_json(c)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.decode import ColumnRule, rule_for_spark_type
 from ..functions.envelope import changes
-from ..operators import merge, offsets, topics
+from ..operators import merge, offsets
 from ..operators.typing import declared_rules, decode_image, observed_schema_count_bytes
 from ..plans import replicate as rp
 from ..plans.runs import replicate_all, replicate_in_batches
@@ -16,7 +16,7 @@ from ..sinks import fs
 from ..sinks.json_staging import read_staged_json, stage_json
 from ..sinks.tables import VersionedTable
 from .common import change_log, declared_columns, snapshot, table_log
-from .config import DATABASE, SERVER, SHIPMENTS, topic_of
+from .config import SHIPMENTS, topic_of
 
 KEYS = ["id"]
 
@@ -134,6 +134,3 @@ def warehouse_json_load_job(spark: SparkSession, folder: str) -> DataFrame:
     fs.delete_own(spark, staging)
     return spark.read.parquet(path)
 
-
-def discovered_topics(spark: SparkSession, folder: str) -> DataFrame:
-    return topics.discover_topics(spark.read.parquet(f"{folder}/broker_topics.parquet"), SERVER, DATABASE)
