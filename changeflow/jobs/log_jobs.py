@@ -192,3 +192,8 @@ def parse_temporal_job(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("column_name", "text",
                         F.when(is_dt, parse_datetime_text("text")).alias("as_timestamp"),
                         F.when(~is_dt, parse_date_text("text")).alias("as_date"))
+
+
+def current_state_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source table: keys seen, live, deleted and re-created, and the latest commit time."""
+    return ch.current_state_summary(ch.keyed_changes(_domain(spark, folder)))

@@ -265,3 +265,20 @@ def image_member_values(log: DataFrame, topic: str, name: str) -> DataFrame:
     return ch.select("partition", "offset", member("after", name).alias("v"), "op", "id") \
         .dropDuplicates(["partition", "offset"])
 
+
+
+def current_state_summary(keyed: DataFrame) -> DataFrame:
+    """Per table: keys seen, keys live after all changes, keys whose last change is a delete,
+    keys deleted and written again, and the latest commit time seen."""
+    is_d = F.coalesce(F.col("op") == "d", F.lit(False))
+    per_pos = keyed.groupBy("topic", "id", "partition", "offset").agg(
+        F.max(is_d.cast("int")).alias("d"), F.max("source_ms").alias("source_ms"))
+    per_key = per_pos.groupBy("topic", "id").agg(
+        F.max(F.struct("offset", "partition", "d")).alias("w"), F.max("d").alias("any_d"),
+        F.max("source_ms").alias("source_ms"))
+    return per_key.groupBy(table_of("topic").alias("table_name")).agg(
+        F.count(F.lit(1)).alias("n_keys"),
+        F.count(F.when(F.col("w.d") == 0, 1)).alias("n_live"),
+        F.count(F.when(F.col("w.d") == 1, 1)).alias("n_deleted"),
+        F.count(F.when((F.col("w.d") == 0) & (F.col("any_d") == 1), 1)).alias("n_recreated"),
+        F.max("source_ms").alias("last_source_ms"))
