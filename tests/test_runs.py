@@ -42,3 +42,19 @@ def test_replicate_all_reports_every_active_partition(spark, odd, tmp_folder):
     rows = report.collect()
     assert rows and all(r.status == "ok" for r in rows)
     assert all(r.n_records >= r.n_quarantined for r in rows)
+
+
+def test_two_incremental_runs_equal_one(spark, sf001, tmp_folder):
+    log = read_table(spark, sf001, "change_log")
+    cut = log.groupBy("topic", "partition").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY offset)").alias("cut"))
+    first = log.join(F.broadcast(cut), ["topic", "partition"]).where(F.col("offset") < F.col("cut")).select(*log.columns)
+    replicate_all(spark, sf001, work=f"{tmp_folder}/inc", log=first)
+    replicate_all(spark, sf001, work=f"{tmp_folder}/inc", log=log)
+    replicate_all(spark, sf001, work=f"{tmp_folder}/one", log=log)
+    for table in ("shipments", "bids", "payouts", "trucks"):
+        inc = VersionedTable(spark, f"{tmp_folder}/inc/tables/{table}").read()
+        one = VersionedTable(spark, f"{tmp_folder}/one/tables/{table}").read()
+        assert_same(rows_of_spark(inc.select(*one.columns)), rows_of_spark(one))
+    inc_ledger = VersionedTable(spark, f"{tmp_folder}/inc/ledger").read()
+    one_ledger = VersionedTable(spark, f"{tmp_folder}/one/ledger").read()
+    assert_same(rows_of_spark(inc_ledger), rows_of_spark(one_ledger))
