@@ -49,3 +49,26 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def create_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small file atomically: write a hidden sibling, then rename it into place.
+
+    The name must be new; an existing file is never replaced, so readers never see a gap.
+    """
+    fs, p = _fs_path(spark, path)
+    parent = p.getParent()
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent, "." + p.getName() + ".tmp")
+    out = fs.create(tmp, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not create {path}")

@@ -2,17 +2,21 @@
 
 Overwriting a Parquet folder that the same plan reads destroys the data, and a failed
 overwrite leaves nothing.  A versioned table writes each new state to its own folder
-(``v-000001``, ``v-000002``…) and only then replaces the small ``_CURRENT`` pointer, so a
-failed write leaves the previous version current and intact.
+(``v-000001-…``, ``v-000002-…``) and only then adds a commit marker ``_commits/000002`` naming
+it.  Markers are only ever created, never replaced, and the highest one is current — so a
+failed write leaves the previous version current and intact, readers never see a gap, and the
+next write simply takes a new folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from . import fs
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
 
 
 class VersionedTable:
@@ -23,7 +27,10 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     def current_version(self) -> str | None:
-        text = fs.read_text(self.spark, f"{self.root}/{POINTER}")
+        markers = sorted(n for n in fs.list_names(self.spark, f"{self.root}/{COMMITS}") if n.isdigit())
+        if not markers:
+            return None
+        text = fs.read_text(self.spark, f"{self.root}/{COMMITS}/{markers[-1]}")
         return text.strip() if text else None
 
     def current_path(self) -> str | None:
@@ -38,16 +45,17 @@ class VersionedTable:
         return self.spark.read.parquet(path) if path else None
 
     def _next_version(self) -> str:
+        # A unique suffix keeps a folder left behind by a failed write from blocking the next one.
         v = self.current_version()
         n = int(v.split("-")[1]) + 1 if v else 1
-        return f"v-{n:06d}"
+        return f"v-{n:06d}-{uuid.uuid4().hex[:8]}"
 
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next version and make it current; returns the new folder."""
         version = self._next_version()
         path = f"{self.root}/{version}"
         df.write.mode("errorifexists").parquet(path)
-        fs.write_text(self.spark, f"{self.root}/{POINTER}", version)
+        fs.create_marker(self.spark, f"{self.root}/{COMMITS}/{version.split('-')[1]}", version)
         return path
 
 

@@ -18,8 +18,10 @@ def test_failed_write_keeps_previous_version(spark, tmp_folder):
     broken = spark.range(3).select(F.col("id"), F.raise_error(F.lit("boom")).cast("string").alias("v"))
     with pytest.raises(Exception):
         table.commit(broken)
-    assert table.current_version() == "v-000001"
+    assert table.current_version().startswith("v-000001-")
     assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+    table.commit(spark.createDataFrame([(2, "b")], "id bigint, v string"))
+    assert [tuple(r) for r in table.read().collect()] == [(2, "b")]
 
 
 def test_create_table_like_leaves_existing_target(spark, tmp_folder):
