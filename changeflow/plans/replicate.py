@@ -69,7 +69,7 @@ def winners_and_quarantine(recs: DataFrame, keys: list[str]) -> DataFrame:
                      F.when(bad, F.col("offset")).alias("_offset"))
     is_d = F.coalesce(F.col("op") == "d", F.lit(False))
     agg = usable.groupBy(group.alias("g")).agg(
-        F.max_by("after", F.struct("offset", "partition")).alias("after"),
+        F.max_by(F.when(~bad, F.col("after")), F.struct("offset", "partition")).alias("after"),
         F.max(F.struct("offset", "partition", is_d.alias("is_d"))).alias("w"),
         F.max(is_d.cast("int")).alias("_any_delete"),
         F.first(F.when(bad, F.col("reason"))).alias("reason"),
