@@ -59,13 +59,14 @@ def test_json_staging_replaces_content(spark, tmp_folder):
     assert '"note":null' in text
 
 
-def test_jdbc_upsert_and_rollback(spark):
+@pytest.mark.parametrize("style", ["merge", "update_insert"])
+def test_jdbc_upsert_and_rollback(spark, style):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     spark.createDataFrame([(1, "a", "k1"), (2, "b", "k2")], "id bigint, name string, note string") \
         .write.jdbc(url, "TGT", mode="overwrite", properties=DERBY)
     rows = spark.createDataFrame([(2, "b2", False), (3, "c", False), (1, None, True)],
                                  "id bigint, name string, gone boolean")
-    jdbc.jdbc_upsert(rows, url, "TGT", ["id"], DERBY, delete_flag="gone")
+    jdbc.jdbc_upsert(rows, url, "TGT", ["id"], DERBY, delete_flag="gone", style=style)
 
     def content():
         return sorted(tuple(r) for r in spark.read.jdbc(url, "TGT", properties=DERBY).collect())
@@ -73,6 +74,6 @@ def test_jdbc_upsert_and_rollback(spark):
     assert content() == [(2, "b2", "k2"), (3, "c", None)]
     bad = spark.createDataFrame([(2, "zz")], "id bigint, name string")
     with pytest.raises(Exception):
-        jdbc.jdbc_upsert(bad, url, "TGT", ["id"], DERBY, extra_statements=["UPDATE TGT SET \"name\" = 'partial'",
-                                                                          "ALTER TABLE NOPE ADD COLUMN x INT"])
+        jdbc.jdbc_upsert(bad, url, "TGT", ["id"], DERBY, style=style,
+                         extra_statements=["UPDATE TGT SET \"name\" = 'partial'", "ALTER TABLE NOPE ADD COLUMN x INT"])
     assert content() == [(2, "b2", "k2"), (3, "c", None)]
