@@ -134,3 +134,10 @@ def warehouse_json_load_job(spark: SparkSession, folder: str) -> DataFrame:
     fs.delete_own(spark, staging)
     return spark.read.parquet(path)
 
+
+
+def merge_impact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Before merging: how many snapshot rows the shipments changes update, delete or leave, and how many they insert."""
+    good = rp.classified(table_log(spark, folder, SHIPMENTS)).where((F.col("kind") == "change") & F.col("reason").isNull())
+    winners = rp.latest_changes(good, KEYS)
+    return merge.merge_impact(snapshot(spark, folder), winners, KEYS)

@@ -120,3 +120,25 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
             .select(*merged_row("t"))
         inserts = insert_row(j.where(F.col("_t").isNull() & ~F.col("_delete") & ~F.col("_fresh")))
     return kept.select(*out).unionByName(inserts.select(*out)).unionByName(fresh_inserts.select(*out))
+
+
+def merge_impact(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """What applying ``changes`` (one row per key, with ``_delete`` and ``_fresh``) would do to ``target``.
+
+    One row: target rows updated, deleted (including re-created keys' old rows) and untouched
+    (null keys included), and rows inserted.  The target is reduced to key counts before the join.
+    """
+    t = target.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    c = changes.select(*keys, "_delete", "_fresh", F.lit(True).alias("_c"))
+    j = t.join(c, keys, "full_outer")
+    matched = F.col("_n").isNotNull() & F.col("_c").isNotNull()
+    for_t = F.coalesce(F.col("_n"), F.lit(0))
+    return j.agg(
+        F.sum(F.when(matched & ~F.col("_delete") & ~F.col("_fresh"), for_t).otherwise(0)).cast("bigint")
+        .alias("rows_updated"),
+        F.sum(F.when(matched & (F.col("_delete") | F.col("_fresh")), for_t).otherwise(0)).cast("bigint")
+        .alias("rows_deleted"),
+        F.count(F.when(F.col("_c").isNotNull() & ~F.col("_delete") & (F.col("_fresh") | F.col("_n").isNull()), 1))
+        .alias("rows_inserted"),
+        F.sum(F.when(F.col("_c").isNull(), for_t).otherwise(0)).cast("bigint").alias("rows_untouched"),
+    )

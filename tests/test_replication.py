@@ -17,6 +17,7 @@ WITH_SQL = {
     "replicate_all": replication_jobs.replicate_all_job,
     "replay_offset_range": replication_jobs.replay_offset_range_job,
     "stream_to_parquet": stream_jobs.stream_to_parquet_job,
+    "merge_impact": replication_jobs.merge_impact_job,
 }
 
 
@@ -51,3 +52,9 @@ def test_session_time_zone_does_not_matter(spark, odd):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
         assert_same(got, expected)
+
+
+def test_merge_impact_adds_up(spark, odd):
+    impact = replication_jobs.merge_impact_job(spark, odd).first()
+    after = replication_jobs.replicate_shipments_job(spark, odd).count()
+    assert impact.rows_untouched + impact.rows_updated + impact.rows_inserted == after
