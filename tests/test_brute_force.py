@@ -1,7 +1,9 @@
 """Brute-force checks in plain Python over the raw log rows (exact JSON numbers)."""
 
+import datetime as dt
 import json
 import os
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -48,3 +50,224 @@ def test_extract_after_matches_python(spark, which, request):
     for pos, (op, after) in expected.items():
         assert got[pos][0] == op, pos
         assert got[pos][1] == after, pos
+
+
+def _readable(folder, table=None):
+    """(topic, partition, offset, ts, env) of readable domain records, one per position."""
+    t = pq.read_table(os.path.join(folder, "change_log.parquet")).to_pylist()
+    out = {}
+    for r in t:
+        parts = r["topic"].split(".")
+        if len(parts) != 3 or parts[:2] != ["haul", "freight_core"] or r["value"] is None:
+            continue
+        if table is not None and parts[2] != table:
+            continue
+        try:
+            v = json.loads(r["value"].decode("utf-8"), parse_float=Decimal)
+        except ValueError:
+            continue
+        if not isinstance(v, dict):
+            continue
+        env = v["payload"] if isinstance(v.get("payload"), dict) else v
+        out[(r["topic"], r["partition"], r["offset"])] = (r["timestamp"], env)
+    return out
+
+
+def _is_int(x):
+    return isinstance(x, int) and not isinstance(x, bool)
+
+
+def test_quarantine_summary_matches_python(spark, sf001):
+    from changeflow.jobs import typing_jobs
+    bad = {(r.topic, r.partition, r.offset): r.reason for r in typing_jobs.quarantine_job(spark, sf001).collect()}
+    t = pq.read_table(os.path.join(sf001, "change_log.parquet")).to_pylist()
+    ts = {}
+    for r in t:
+        key = (r["topic"], r["partition"], r["offset"])
+        if key in bad:
+            ts[key] = min(ts.get(key, r["timestamp"]), r["timestamp"])
+    want = {}
+    for (topic, _p, off), reason in bad.items():
+        k = (topic.split(".")[2], reason)
+        n, lo, hi, first = want.get(k, (0, off, off, ts[(topic, _p, off)]))
+        want[k] = (n + 1, min(lo, off), max(hi, off), min(first, ts[(topic, _p, off)]))
+    got = {(r.table_name, r.reason): (r.n, r.first_offset, r.last_offset, r.first_ts)
+           for r in typing_jobs.quarantine_summary_job(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, lo, hi, first) in want.items():
+        assert got[k][:3] == (n, lo, hi)
+        assert got[k][3].replace(tzinfo=None) == first.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_infer_rows_matches_python(spark, sf001):
+    from changeflow.jobs import typing_jobs
+    rows = {}
+    for (_t, p, o), (_ts, env) in _readable(sf001, "geo_pings").items():
+        after = env.get("after")
+        if isinstance(after, dict) and _is_int(after.get("id")):
+            rows[(p, o)] = after
+    keys = sorted({k for a in rows.values() for k in a})
+    kinds = {}
+    for k in keys:
+        vals = [a[k] for a in rows.values() if a.get(k) is not None]
+        if vals and all(_is_int(v) for v in vals):
+            kinds[k] = "bigint"
+        elif vals and all(isinstance(v, (int, Decimal)) and not isinstance(v, bool) for v in vals):
+            kinds[k] = "double"
+        else:
+            kinds[k] = "string"
+    df = typing_jobs.infer_rows_job(spark, sf001)
+    assert df.columns == ["offset", "partition"] + keys
+    assert {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in kinds} == kinds
+    got = {(r.partition, r.offset): r for r in df.collect()}
+    assert got.keys() == rows.keys()
+    for pos, after in rows.items():
+        for k in keys:
+            v = after.get(k)
+            if kinds[k] == "bigint":
+                assert got[pos][k] == v
+            elif kinds[k] == "double":
+                assert v is None or abs(got[pos][k] - float(v)) < 1e-9
+
+
+def _declared(spark, folder):
+    from changeflow.jobs import ddl_jobs
+    cat = ddl_jobs.build_schema_catalog_job(spark, folder).where("db = 'freight_core'").collect()
+    out = {}
+    for r in cat:
+        out.setdefault(r.table_name, {})[r.column_name] = (r.base_type, r.type_args)
+    return out
+
+
+def test_schema_drift_matches_python(spark, sf001):
+    from changeflow.jobs import typing_jobs
+    seen = {}
+    for (topic, _p, _o), (_ts, env) in _readable(sf001).items():
+        after = env.get("after")
+        if env.get("op") == "d" or not isinstance(after, dict):
+            continue
+        ms = env.get("source", {}).get("ts_ms") if isinstance(env.get("source"), dict) else None
+        for k in after:
+            key = (topic.split(".")[2], k)
+            n, first = seen.get(key, (0, None))
+            first = ms if first is None else (first if ms is None else min(first, ms))
+            seen[key] = (n + 1, first)
+    declared = _declared(spark, sf001)
+    target = set(pq.read_schema(os.path.join(sf001, "shipment_snapshot.parquet")).names)
+    keys = set(seen) | {(t, c) for t, cols in declared.items() for c in cols} | {("shipments", c) for c in target}
+    got = {(r.table_name, r.column_name): r for r in typing_jobs.schema_drift_report_job(spark, sf001).collect()}
+    assert set(got) == keys
+    for k in keys:
+        r = got[k]
+        assert r.in_data == (k in seen) and r.in_ddl == (k[1] in declared.get(k[0], {}))
+        assert r.in_target == ((k[1] in target) if k[0] == "shipments" else None)
+        assert (r.n_images, r.first_seen_ms) == (seen[k] if k in seen else (0, None))
+
+
+def test_reconcile_types_matches_python(spark, sf001):
+    from changeflow.jobs import typing_jobs
+    classes = {}
+    for (topic, _p, _o), (_ts, env) in _readable(sf001).items():
+        after = env.get("after")
+        if not isinstance(after, dict):
+            continue
+        for k, v in after.items():
+            c = classes.setdefault((topic.split(".")[2], k), set())
+            if v is None:
+                continue
+            if isinstance(v, str):
+                c.add("text")
+            elif isinstance(v, (int, Decimal)) and not isinstance(v, bool):
+                c.add("numbers")
+            else:
+                c.add("other")
+    declared = _declared(spark, sf001)
+    got = {(r.table_name, r.column_name): (r.observed, r.action) for r in typing_jobs.reconcile_types_job(spark, sf001).collect()}
+    for key, c in classes.items():
+        observed = "mixed" if len(c) > 1 else (next(iter(c)) if c else "null")
+        decl = declared.get(key[0], {}).get(key[1])
+        if decl is None:
+            action = "undeclared"
+        else:
+            base, args = decl
+            prec = int(args) if args and args.strip().isdigit() else 0
+            if base == "datetime" and observed == "numbers":
+                action = "millis" if prec <= 3 else "micros"
+            elif base == "date" and observed == "numbers":
+                action = "days"
+            elif base in ("date", "datetime", "timestamp") and observed in ("text", "mixed"):
+                action = "parse"
+            else:
+                action = "keep"
+        assert got[key] == (observed, action), key
+    for t, cols in declared.items():
+        for col in cols:
+            if (t, col) not in classes:
+                assert got[(t, col)] == (None, "absent")
+
+
+def _decodes(base, text):
+    t = text.strip()
+    if base == "date":
+        if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", t):
+            return False
+        try:
+            dt.date.fromisoformat(t)
+            return True
+        except ValueError:
+            return False
+    iso = re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})", t)
+    if iso:
+        try:
+            dt.datetime.fromisoformat(t.replace("Z", "+00:00"))
+            return True
+        except ValueError:
+            return False
+    if base == "datetime" and re.fullmatch(r"\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}", t):
+        try:
+            dt.datetime.strptime(t, "%m/%d/%Y %H:%M:%S")
+            return True
+        except ValueError:
+            return False
+    return False
+
+
+def test_temporal_decode_audit_matches_python(spark, sf001):
+    from changeflow.jobs import typing_jobs
+    declared = _declared(spark, sf001)
+    want = {}
+    for (topic, _p, _o), (_ts, env) in _readable(sf001).items():
+        after = env.get("after")
+        if env.get("op") == "d" or not isinstance(after, dict):
+            continue
+        table = topic.split(".")[2]
+        for col, (base, _args) in declared.get(table, {}).items():
+            if base not in ("date", "datetime", "timestamp"):
+                continue
+            v = after.get(col)
+            if v is None:
+                form, bad = "null", False
+            elif isinstance(v, str):
+                form, bad = "text", not _decodes(base, v)
+            elif isinstance(v, (int, Decimal)) and not isinstance(v, bool):
+                form, bad = "number", False
+            else:
+                form, bad = "other", False
+            n, nb = want.get((table, col, form), (0, 0))
+            want[(table, col, form)] = (n + 1, nb + int(bad))
+    got = {(r.table_name, r.column_name, r.form): (r.n, r.n_undecoded)
+           for r in typing_jobs.temporal_decode_audit_job(spark, sf001).collect()}
+    assert got == want
+
+
+def test_catalog_as_of_cut(spark, sf001):
+    from changeflow.jobs import ddl_jobs
+    from changeflow.operators import ddl
+    rows = pq.read_table(os.path.join(sf001, "schema_history.parquet")).to_pylist()
+    limit = dt.datetime(2026, 9, 13, tzinfo=dt.timezone.utc)
+    cut = min(r["offset"] for r in rows if r["timestamp"] >= limit)
+    hist = spark.read.parquet(os.path.join(sf001, "schema_history.parquet")).where(f"offset < {cut}")
+    expected = ddl.build_schema_catalog(hist)
+    got = ddl_jobs.catalog_as_of_job(spark, sf001)
+    from .compare import assert_same, rows_of_spark
+    assert_same(rows_of_spark(got), rows_of_spark(expected.select(*got.columns)))
