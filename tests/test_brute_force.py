@@ -271,3 +271,55 @@ def test_catalog_as_of_cut(spark, sf001):
     got = ddl_jobs.catalog_as_of_job(spark, sf001)
     from .compare import assert_same, rows_of_spark
     assert_same(rows_of_spark(got), rows_of_spark(expected.select(*got.columns)))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quarantine_matches_python(spark, which, request):
+    from changeflow.jobs import ddl_jobs, typing_jobs
+    folder = request.getfixturevalue(which)
+    not_null = {}
+    for r in ddl_jobs.build_schema_catalog_job(spark, folder).where("db = 'freight_core' AND not_null").collect():
+        not_null.setdefault(r.table_name, []).append(r.column_name)
+    want = {}
+    for r in pq.read_table(os.path.join(folder, "change_log.parquet")).to_pylist():
+        parts = r["topic"].split(".")
+        if len(parts) != 3 or parts[:2] != ["haul", "freight_core"] or r["value"] is None:
+            continue
+        text = r["value"].decode("utf-8")
+        try:
+            v = json.loads(text, parse_float=Decimal)
+        except ValueError:
+            v = None
+        reason = None
+        if not isinstance(v, dict):
+            reason = "unreadable"
+        else:
+            env = v["payload"] if isinstance(v.get("payload"), dict) else v
+            op = env.get("op")
+            img = env.get("before") if op == "d" else env.get("after")
+            if not isinstance(img, dict) or "id" not in img:
+                reason = "missing_key"
+            elif img["id"] is None:
+                reason = "null_key"
+            elif not _is_int(img["id"]) or not -2**63 <= img["id"] < 2**63:
+                reason = "wrong_type"
+            elif op != "d":
+                after = env.get("after")
+                if any(after.get(c) is None for c in not_null.get(parts[2], [])):
+                    reason = "not_null"
+        if reason:
+            want[(r["topic"], r["partition"], r["offset"])] = (reason, text)
+    got = {(r.topic, r.partition, r.offset): (r.reason, r.value_text) for r in typing_jobs.quarantine_job(spark, folder).collect()}
+    assert got == want
+
+
+def test_stream_to_json_matches_batch_images(spark, sf001):
+    from changeflow.jobs import stream_jobs
+    got = {}
+    for r in stream_jobs.stream_to_json_job(spark, sf001).collect():
+        got[(r.topic, r.partition, r.offset)] = (r.op, json.loads(r.after_json, parse_float=Decimal))
+    want = {}
+    for pos, env in _envelopes(sf001).items():
+        if env is not None and isinstance(env.get("after"), dict):
+            want[pos] = (env.get("op"), env["after"])
+    assert got == want
