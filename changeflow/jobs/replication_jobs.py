@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,11 @@ def _shipments_run(spark: SparkSession, folder: str, log: DataFrame, target: Dat
                    add_new_columns: bool = True) -> DataFrame:
     work = new_work_dir(spark, purpose)
     store = VersionedTable(spark, f"{work}/{SHIPMENTS}")
-    result = rp.replicate_table(spark, log, declared_columns(spark, folder, SHIPMENTS), target, store, KEYS,
-                                add_new_columns=add_new_columns, quarantine_store=f"{work}/quarantine")
+    # The DDL catalog and the change set are independent jobs: build the catalog alongside.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        declared = pool.submit(declared_columns, spark, folder, SHIPMENTS)
+        result = rp.replicate_table(spark, log, declared, target, store, KEYS,
+                                    add_new_columns=add_new_columns, quarantine_store=f"{work}/quarantine")
     return spark.read.parquet(result.path)
 
 

@@ -15,6 +15,7 @@ Offsets are saved by the caller only after step 5 succeeded.
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,7 +158,7 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
     return TableResult(table="", status="ok", path=path, n_changes=n_changes, columns=merged.columns)
 
 
-def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_rows: list,
+def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_rows: list | Future,
                     target: DataFrame | None, store: VersionedTable, keys: list[str] | None = None,
                     add_new_columns: bool = True, quarantine_store: str | None = None,
                     quarantine_mode: str = "append") -> TableResult:
@@ -167,6 +168,8 @@ def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_
     columns (collected catalog rows, possibly empty); ``target`` the current state (None: start
     empty).  Bad records are written to ``quarantine_store`` when given (``quarantine_mode``
     ``overwrite`` makes a retried run rewrite the same folder instead of appending again).
+    ``declared_catalog_rows`` may be a Future, so the catalog can be built concurrently with
+    the change-set aggregation.
     """
     keys = keys or ["id"]
     both = materialize(winners_and_quarantine(classified(table_log), keys))
@@ -174,4 +177,5 @@ def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_
         both.where(F.col("_bad")).select("topic", "partition", "offset", "reason", "value_text") \
             .write.mode(quarantine_mode).parquet(quarantine_store)
     winners = both.where(~F.col("_bad")).select(*keys, "after", "_delete", "_fresh")
-    return apply_winners(spark, winners, None, declared_catalog_rows, target, store, keys, add_new_columns)
+    declared = declared_catalog_rows.result() if isinstance(declared_catalog_rows, Future) else declared_catalog_rows
+    return apply_winners(spark, winners, None, declared, target, store, keys, add_new_columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,9 @@ def build_session(app_name: str = "changeflow", cores: str = "*", extra: dict |
     return builder.getOrCreate()
 
 
+_ROOT_LOCK = threading.Lock()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
@@ -39,6 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     is unset and the master is local, a private folder is created and registered, so
     that ``DataFrame.checkpoint`` and our own work folders land in the same place.
     """
+    with _ROOT_LOCK:
+        return _checkpoint_root(spark)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
