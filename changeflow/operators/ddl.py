@@ -449,20 +449,27 @@ def evolve_catalog(events: DataFrame) -> DataFrame:
     # the plan from growing with every round.
     ev = _cut(column_events(events))
     for _ in range(COPY_ROUNDS):
-        copies = ev.where(F.col("op") == "copy").select(F.col("table_name").alias("dst"), F.col("seq").alias("at"),
-                                                        F.col("src_table").alias("src"))
+        pending = ev.where(F.col("op") == "copy")
+        # Resolve a copy only once its source table has no unresolved copy of its own.
+        copies = pending.select(F.col("table_name").alias("dst"), F.col("seq").alias("at"),
+                                F.col("src_table").alias("src")) \
+            .join(pending.select(F.col("table_name").alias("src")).distinct(), "src", "left_anti")
         src_ev = ev.where(F.col("op") != "copy").withColumnRenamed("table_name", "src").drop("src_table") \
-            .withColumnRenamed("column_type", "column_type").withColumn("src_table", F.lit(None).cast("string"))
+            .withColumn("src_table", F.lit(None).cast("string"))
         cand = src_ev.join(copies, "src").where(F.col("seq") < F.col("at"))
         last = cand.where(F.col("op").isin("reset", "gone")).groupBy("dst", "at").agg(F.max("seq").alias("_r"))
         kept = cand.join(last, ["dst", "at"], "left").where(F.col("_r").isNull() | (F.col("seq") > F.col("_r"))) \
             .where(F.col("op").isin("add", "drop", "modify", "rename"))
-        copied = kept.select(F.col("dst").alias("table_name"),
-                             _seq(F.col("at.major"), F.col("seq.major")).alias("seq"),
+        # Copied events keep their original order after the copy point; one table's DDL events
+        # are few, so numbering them in a window is bounded.
+        order = F.row_number().over(Window.partitionBy("dst", "at").orderBy("seq")).cast("long")
+        copied = kept.select(F.col("dst").alias("table_name"), _seq(F.col("at.major"), order).alias("seq"),
                              "op", "column_name", "column_type", "src_table")
-        ev = _cut(ev.where(F.col("op") != "copy").unionByName(copied)
+        resolved = copies.select(F.col("dst").alias("table_name"), F.col("at").alias("seq"))
+        still_pending = pending.join(resolved, ["table_name", "seq"], "left_anti")
+        ev = _cut(ev.where(F.col("op") != "copy").unionByName(copied).unionByName(still_pending)
                   .dropDuplicates(["table_name", "seq", "op", "column_name"]))
-    col_ev = _after_last_reset(ev)
+    col_ev = _after_last_reset(ev.where(F.col("op") != "copy"))
     gone = col_ev.where(F.col("op") == "gone").select("table_name").distinct()
     col_ev = col_ev.where(F.col("op").isin("add", "drop", "modify", "rename")).join(gone, "table_name", "left_anti")
     last = col_ev.groupBy("table_name", "column_name").agg(F.max(F.struct("seq", "op")).alias("last"))

@@ -92,3 +92,15 @@ def test_statement_split_respects_quotes_and_comments(spark):
     assert [p for p, _ in st] == [0, 1] and st[0][1].startswith("CREATE TABLE") and st[1][1].startswith("DROP")
     cols = [r.column_name for r in ddl.column_catalog(ddl.create_table_events(rows)).collect()]
     assert cols == ["a;b", "c"]
+
+
+def test_evolve_catalog_chained_copies(spark):
+    ddls = ["CREATE TABLE t (a int, b varchar(3), c date)", "CREATE TABLE c LIKE t", "ALTER TABLE t ADD COLUMN z int",
+            "RENAME TABLE c TO d", "ALTER TABLE d DROP COLUMN b"]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(ddls)], "offset bigint, ddl string").selectExpr(
+        "offset", "'shop' AS db", "ddl", "timestamp'2026-09-01 00:00:00' AS timestamp")
+    got = {}
+    for r in ddl.evolve_catalog(rows).orderBy("table_name", "ordinal").collect():
+        got.setdefault(r.table_name, []).append((r.column_name, r.column_type))
+    assert got == {"t": [("a", "int"), ("b", "varchar(3)"), ("c", "date"), ("z", "int")],
+                   "d": [("a", "int"), ("c", "date")]}
