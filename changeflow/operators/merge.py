@@ -8,7 +8,8 @@ such as a load tag) are kept on update and null on insert.  Null target keys nev
 
 Two physical strategies give the same result:
 
-* changes of a checked, bounded row count are broadcast; the target is only scanned;
+* a change set whose counted rows and measured bytes are within fixed bounds is broadcast,
+  so the target is only scanned, never shuffled;
 * otherwise one full outer join shuffles both sides by key.
 """
 
@@ -77,7 +78,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
     image = [c for c in changes.columns if c not in ("_delete", "_fresh") and c not in keys]
     renamed = changes.select(*keys, "_delete", "_fresh", *[F.col(c).alias(f"_new_{c}") for c in image])
 
-    def merged_row(present_t: str) -> list:
+    def merged_row() -> list:
         cols = []
         for c in out:
             if c in keys:
@@ -108,7 +109,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
         small = F.broadcast(c_side)
         # Target rows: untouched ones pass, updated ones take the image, deleted or re-created ones go.
         kept = target.join(small, keys, "left").where(F.col("_c").isNull() | (~F.col("_delete") & ~F.col("_fresh")))
-        kept = kept.select(*merged_row("t"))
+        kept = kept.select(*merged_row())
         # Keys already in the target, found by probing the broadcast keys with a target scan.
         present = target.select(*keys).join(F.broadcast(c_side.select(*keys)), keys, "inner").distinct()
         new = c_side.where(~F.col("_delete") & ~F.col("_fresh")).join(F.broadcast(present), keys, "left_anti")
@@ -117,7 +118,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
         t = target.withColumn("_t", F.lit(True))
         j = t.join(c_side, keys, "full_outer")
         kept = j.where(F.col("_t") & (F.col("_c").isNull() | (~F.col("_delete") & ~F.col("_fresh")))) \
-            .select(*merged_row("t"))
+            .select(*merged_row())
         inserts = insert_row(j.where(F.col("_t").isNull() & ~F.col("_delete") & ~F.col("_fresh")))
     return kept.select(*out).unionByName(inserts.select(*out)).unionByName(fresh_inserts.select(*out))
 
