@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators.typing import declared_rules
 from ..session import new_work_dir
+from ..sinks import fs
 from ..sinks.state import KeyedStateTable
 from ..sinks.tables import VersionedTable
 from ..sources.tables import CHANGE_LOG_SCHEMA
@@ -23,12 +24,20 @@ from .typing_jobs import not_null_columns
 RESTARTS = 2
 
 
+def _table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream one input table: its folder of part files, or its single file within ``folder``."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if fs.is_dir(spark, path):
+        return sj.file_stream(spark, path, CHANGE_LOG_SCHEMA, None, max_files_per_trigger)
+    return sj.file_stream(spark, folder, CHANGE_LOG_SCHEMA, f"{name}.parquet", max_files_per_trigger)
+
+
 def change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return sj.file_stream(spark, folder, CHANGE_LOG_SCHEMA, "change_log.parquet", max_files_per_trigger)
+    return _table_stream(spark, folder, "change_log", max_files_per_trigger)
 
 
 def history_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return sj.file_stream(spark, folder, CHANGE_LOG_SCHEMA, "schema_history.parquet").where(F.col("topic") == DDL_TOPIC)
+    return _table_stream(spark, folder, "schema_history").where(F.col("topic") == DDL_TOPIC)
 
 
 def stream_to_json_job(spark: SparkSession, folder: str) -> DataFrame:

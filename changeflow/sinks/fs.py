@@ -72,3 +72,8 @@ def create_marker(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if not fs.rename(tmp, p):
         raise OSError(f"could not create {path}")
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
