@@ -247,6 +247,8 @@ _RENAME_COLUMN = rf"(?i)^RENAME\s++COLUMN\s++({IDENT})\s++TO\s++({IDENT})"
 _RENAME_TO = rf"(?i)^RENAME\s++(?:TO\s++|AS\s++)?({QUALIFIED})\s*$"
 _ADD_CONSTRAINT_NAME = rf"(?i)^ADD\s++(?:CONSTRAINT\s++(?!(?:PRIMARY|UNIQUE|FOREIGN|CHECK)\b)({IDENT})|(?:UNIQUE(?:\s++(?:KEY|INDEX))?|KEY|INDEX|FOREIGN\s++KEY)\s++(?!(?:KEY|INDEX)\b)({IDENT})\s*+\()"
 _RENAME_PAIR = rf"^({QUALIFIED})\s++(?i:TO)\s++({QUALIFIED})\s*$"
+_PLACE_AFTER = rf"(?i)\bAFTER\s++({IDENT})\s*$"
+_PLACE_FIRST = r"(?i)\bFIRST\s*$"
 
 
 def _nonempty(c: Column) -> Column:
@@ -257,8 +259,8 @@ def _type_text(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"\s+", " "))
 
 
-def alter_table_events(events: DataFrame) -> DataFrame:
-    """Every action of ALTER TABLE and RENAME TABLE statements, reported without applying it."""
+def _alter_actions(events: DataFrame) -> DataFrame:
+    """ALTER / RENAME actions, with the AFTER / FIRST placement of added columns."""
     st = ddl_statements(events)
     alters = st.where(F.col("stmt").rlike(ALTER_TABLE)).select(
         "offset", "stmt_pos",
@@ -291,9 +293,12 @@ def alter_table_events(events: DataFrame) -> DataFrame:
     new_type = (F.when(action == "add_column", _type_text(F.regexp_extract(a, _ADD_COLUMN, 2)))
                 .when(action == "modify_column", _type_text(F.regexp_extract(a, _MODIFY_COLUMN, 2)))
                 .when(action == "change_column", _nonempty(_type_text(F.regexp_extract(a, _CHANGE_COLUMN, 3)))))
+    blanked = _blank_quoted(a)
+    after_col = F.when(blanked.rlike(_PLACE_AFTER), _unquote(F.regexp_extract(blanked, _PLACE_AFTER, 1)))
     alter_rows = alters.select("offset", "stmt_pos", F.col("action_pos").cast("int").alias("action_pos"),
                                "table_name", action.alias("action"), name.alias("name"),
-                               new_name.alias("new_name"), new_type.alias("new_type"))
+                               new_name.alias("new_name"), new_type.alias("new_type"),
+                               after_col.alias("place_after"), blanked.rlike(_PLACE_FIRST).alias("place_first"))
     renames = st.where(F.col("stmt").rlike(RENAME_TABLE)).select(
         "offset", "stmt_pos",
         F.posexplode(_items(F.regexp_extract("stmt", RENAME_TABLE, 1))).alias("action_pos", "pair"),
@@ -307,7 +312,13 @@ def alter_table_events(events: DataFrame) -> DataFrame:
         _last_part(F.regexp_extract(pair, _RENAME_PAIR, 2)).alias("new_name"),
         F.lit(None).cast("string").alias("new_type"),
     )
-    return alter_rows.unionByName(rename_rows)
+    return alter_rows.unionByName(rename_rows, allowMissingColumns=True)
+
+
+def alter_table_events(events: DataFrame) -> DataFrame:
+    """Every action of ALTER TABLE and RENAME TABLE statements, reported without applying it."""
+    return _alter_actions(events).select("offset", "stmt_pos", "action_pos", "table_name", "action", "name",
+                                         "new_name", "new_type")
 
 
 def table_ddl_history(events: DataFrame) -> DataFrame:
@@ -387,7 +398,7 @@ def column_events(events: DataFrame) -> DataFrame:
     likes = st.where(~F.col("stmt").rlike(CREATE_WITH_BODY) & F.col("stmt").rlike(CREATE_LIKE)).select(
         "offset", "stmt_pos", _last_part(F.regexp_extract("stmt", CREATE_LIKE, 1)).alias("table_name"),
         _last_part(F.regexp_extract("stmt", CREATE_LIKE, 2)).alias("src_table"))
-    alters = alter_table_events(events)
+    alters = _alter_actions(events)
     renames = alters.where(F.col("action") == "rename_table")
     drops = st.where(F.col("stmt").rlike(DROP_TABLE)).select(
         "offset", "stmt_pos",
@@ -397,10 +408,13 @@ def column_events(events: DataFrame) -> DataFrame:
     def col_action(action: str, op: str, name: str = "name", typ: str | None = "new_type", src: str | None = None,
                    sub: int = 0) -> DataFrame:
         a = alters.where(F.col("action") == action)
+        placed = op == "add"
         return a.select("table_name", _seq(at_action + sub).alias("seq"), F.lit(op).alias("op"),
                         F.col(name).alias("column_name"),
                         (F.col(typ) if typ else F.lit(None).cast("string")).alias("column_type"),
-                        (F.col(src) if src else F.lit(None).cast("string")).alias("src_table"))
+                        (F.col(src) if src else F.lit(None).cast("string")).alias("src_table"),
+                        (F.col("place_after") if placed else F.lit(None).cast("string")).alias("place_after"),
+                        (F.col("place_first") if placed else F.lit(False)).alias("place_first"))
 
     parts = [
         creates.select("table_name", _seq(at_stmt).alias("seq"), F.lit("reset").alias("op")),
@@ -438,6 +452,31 @@ def _after_last_reset(ev: DataFrame) -> DataFrame:
     return ev.join(resets, "table_name", "left").where(F.col("_r").isNull() | (F.col("seq") >= F.col("_r"))).drop("_r")
 
 
+def _column_slots(col_ev: DataFrame) -> DataFrame:
+    """(table_name, column_name, slot): where each column sits, from the add that created it.
+
+    A plain add sits at its own log position; ``FIRST`` sits before every plain column (a later
+    FIRST before an earlier one); ``AFTER y`` sits right after y (a later AFTER y before an
+    earlier one), as MySQL places them.
+    """
+    lowest = F.lit(-(2 ** 63)).cast("long")
+    adds = col_ev.where(F.col("op") == "add").groupBy("table_name", "column_name").agg(
+        F.min(F.struct("seq", "place_after", "place_first")).alias("a"))
+    base = F.when(F.coalesce(F.col("a.place_first"), F.lit(False)),
+                  F.struct(lowest.alias("major"), (-F.col("a.seq.major")).alias("minor"),
+                           F.lit(0).cast("long").alias("sub"))) \
+        .otherwise(F.struct(F.col("a.seq.major").alias("major"), F.col("a.seq.minor").alias("minor"),
+                            lowest.alias("sub")))
+    slots = adds.select("table_name", "column_name", base.alias("base"), F.col("a.place_after").alias("after"),
+                        F.col("a.seq.major").alias("at"))
+    ref = slots.select("table_name", F.col("column_name").alias("after"), F.col("base").alias("ref"))
+    placed = slots.join(ref, ["table_name", "after"], "left")
+    after_slot = F.struct(F.col("ref.major").alias("major"), F.col("ref.minor").alias("minor"),
+                          (-F.col("at")).alias("sub"))
+    return placed.select("table_name", "column_name",
+                         F.when(F.col("ref").isNotNull(), after_slot).otherwise(F.col("base")).alias("slot"))
+
+
 def evolve_catalog(events: DataFrame) -> DataFrame:
     """Each table's current columns after folding CREATE, LIKE, ALTER, RENAME and DROP in log order.
 
@@ -464,7 +503,7 @@ def evolve_catalog(events: DataFrame) -> DataFrame:
         # are few, so numbering them in a window is bounded.
         order = F.row_number().over(Window.partitionBy("dst", "at").orderBy("seq")).cast("long")
         copied = kept.select(F.col("dst").alias("table_name"), _seq(F.col("at.major"), order).alias("seq"),
-                             "op", "column_name", "column_type", "src_table")
+                             "op", "column_name", "column_type", "src_table", "place_after", "place_first")
         resolved = copies.select(F.col("dst").alias("table_name"), F.col("at").alias("seq"))
         still_pending = pending.join(resolved, ["table_name", "seq"], "left_anti")
         ev = _cut(ev.where(F.col("op") != "copy").unionByName(copied).unionByName(still_pending)
@@ -473,7 +512,7 @@ def evolve_catalog(events: DataFrame) -> DataFrame:
     gone = col_ev.where(F.col("op") == "gone").select("table_name").distinct()
     col_ev = col_ev.where(F.col("op").isin("add", "drop", "modify", "rename")).join(gone, "table_name", "left_anti")
     last = col_ev.groupBy("table_name", "column_name").agg(F.max(F.struct("seq", "op")).alias("last"))
-    first_add = col_ev.where(F.col("op") == "add").groupBy("table_name", "column_name").agg(F.min("seq").alias("slot"))
+    first_add = _column_slots(col_ev)
     # A renamed column keeps the slot of the column it came from.
     renamed = col_ev.where(F.col("op") == "rename").select("table_name", "column_name", F.col("src_table").alias("old"))
     old_slot = first_add.select("table_name", F.col("column_name").alias("old"), F.col("slot").alias("old_slot"))

@@ -104,3 +104,12 @@ def test_evolve_catalog_chained_copies(spark):
         got.setdefault(r.table_name, []).append((r.column_name, r.column_type))
     assert got == {"t": [("a", "int"), ("b", "varchar(3)"), ("c", "date"), ("z", "int")],
                    "d": [("a", "int"), ("c", "date")]}
+
+
+def test_evolve_catalog_after_and_first(spark):
+    ddls = ["CREATE TABLE t (a int, b int, c int)", "ALTER TABLE t ADD COLUMN x int AFTER a",
+            "ALTER TABLE t ADD COLUMN y int AFTER a", "ALTER TABLE t ADD COLUMN f int FIRST", "ALTER TABLE t ADD COLUMN z int"]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(ddls)], "offset bigint, ddl string").selectExpr(
+        "offset", "'shop' AS db", "ddl", "timestamp'2026-09-01 00:00:00' AS timestamp")
+    got = [r.column_name for r in ddl.evolve_catalog(rows).orderBy("ordinal").collect()]
+    assert got == ["f", "a", "y", "x", "b", "c", "z"]
