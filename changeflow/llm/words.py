@@ -6,10 +6,12 @@ read straight from Arrow's buffers, a bounded number of bytes at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 20
@@ -119,3 +121,20 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
         last = min(len(column), max(last, first + 1))
         yield first, last, raw, offsets[first:last + 1]
         first = last
+
+
+def with_text_column(docs: DataFrame, compute: Callable[[pa.Array], list], name: str, kind: str, keep_text: bool) -> DataFrame:
+    """``docs`` with a column ``name`` of SQL type ``kind`` that ``compute`` makes from each batch of ``text``.
+
+    All other columns stay, ``text`` only if asked for; one called ``name`` is overwritten.
+    """
+    docs = docs.drop(name).withColumn("text", F.col("text").cast("string"))
+    kept = [f for f in docs.schema.fields if keep_text or f.name != "text"]
+    arrow = {"double": pa.float64(), "binary": pa.binary()}[kind]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = pa.array(compute(batch.column("text")), arrow)
+            yield pa.RecordBatch.from_arrays([batch.column(f.name) for f in kept] + [made], [f.name for f in kept] + [name])
+
+    return docs.mapInArrow(run, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{name} {kind}"]))

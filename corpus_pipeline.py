@@ -12,10 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm.frames import Scratch
+from changeflow.llm.mixing import cycling_weights, mix_sources, unit_of
 from changeflow.llm.near_duplicates import near_duplicates
+from changeflow.llm.packing import pack_documents
+from changeflow.llm.pseudonyms import pseudonymise
+from changeflow.llm.quality import score_quality, train_quality
+from changeflow.llm.queries import LEAST_QUALITY, held_out, pseudonym_key, tokenizer_file
 from changeflow.sources.tables import read_table
 
 
+def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that the quality classifier takes for junk; it learns from the folder's labels."""
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    scored = score_quality(docs, train_quality(docs, labels), keep_text=True)
+    return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies.  Documents without an id aren't compared and stay."""
     kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
@@ -23,8 +35,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
+def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Put pseudonyms in place of personal data."""
+    return pseudonymise(docs, pseudonym_key()).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or leave out documents so that each source has its share of the words."""
+    mixed = mix_sources(docs, cycling_weights(docs)).where("copies > 0")
+    copies = mixed.select(F.col("source").alias("of"), "unit", "copies").distinct()
+    taken = docs.withColumn("own", unit_of(docs)).join(copies, F.col("source").eqNullSafe(F.col("of")) & (F.col("own") == F.col("unit")))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+
+
+def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of all documents and their places in sequences of 2048 tokens."""
+    return pack_documents(docs, tokenizer_file(), capacity=2048)
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("quality", drop_poor_texts),
     ("near duplicates", drop_near_duplicates),
+    ("personal data", hide_personal_data),
+    ("mixing", mix),
+    ("packing", pack),
 ]
 
 
