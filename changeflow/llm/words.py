@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
 _RADIX_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))

@@ -70,7 +70,7 @@ def test_large_counts_fill_sequences():
 
 @needs_tokenizer
 def test_word_by_word_equals_whole_texts():
-    texts = ["", " a\tb ", "Don't STOP!! it's 12,5% Ünïté é  x\u001cy <|endoftext|> 日本語", "x" * 5000, "ΟΔΟΣ ὈΔΥΣΣΕΎΣ ok"]
+    texts = ["", " a\tb ", "Don't STOP!! it's 12,5% Ünïté é  x\u001cy <|endoftext|> 日本語", "x" * 5000, "The end. the, End ... a., <|ENDOFTEXT|> b<|startoftext|>. ÉTÉ, été. I.", "ΟΔΟΣ ὈΔΥΣΣΕΎΣ ok"]
     encoder, whole = WordEncoder(open(TOKENIZER, encoding="utf-8").read()), Tokenizer.from_file(TOKENIZER)
     got = list(encoder.encode([t.encode() for t in texts]))
     want = [b"".join(i.to_bytes(4, "little") for i in whole.encode(t, add_special_tokens=False).ids) for t in texts]
