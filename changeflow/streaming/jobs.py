@@ -3,8 +3,8 @@
 Common pattern:
 
 * progress lives in a checkpoint folder, so a stopped query resumes where it left off;
-* repeated copies of a log position are dropped with ``dropDuplicatesWithinWatermark`` on
-  the broker timestamp (copies share it), which bounds the deduplication state;
+* repeated copies of a log position are dropped by remembering every position, however old
+  (keep that state in RocksDB; Kafka gives each position once, so its streams need none of it);
 * sinks are append-only file sinks (exactly-once through the checkpoint), keyed state tables
   whose micro-batches each overwrite their own delta folder (O(batch) per write, retries
   harmless, periodic compaction), or ``foreachBatch`` writers that apply a batch to a
@@ -29,7 +29,6 @@ from ..sinks.tables import VersionedTable
 from ..sources.tables import CHANGE_LOG_SCHEMA
 
 POSITION = ["topic", "partition", "offset"]
-DEDUP_DELAY = "7 days"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: str = CHANGE_LOG_SCHEMA, file_glob: str | None = None,
@@ -51,8 +50,11 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, pattern: str,
 
 
 def distinct_positions(stream: DataFrame) -> DataFrame:
-    """Drop repeated copies of a log position (they share their broker timestamp)."""
-    return stream.withWatermark("timestamp", DEDUP_DELAY).dropDuplicatesWithinWatermark(POSITION)
+    """Drop repeated copies of a log position.
+
+    There is no watermark: files may arrive in any order, and records of a backlog are older than those read before.
+    """
+    return stream.dropDuplicates(POSITION)
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -162,11 +164,28 @@ def stream_schema_catalog(history_stream: DataFrame, store: VersionedTable, chec
     run_available(history_stream.writeStream.foreachBatch(write), checkpoint)
 
 
+def newer_changes(records: DataFrame, applied: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """One table's records without changes older than what was applied to their row, and the newest offset per row.
+
+    ``applied`` holds (id, offset).  A change at exactly that offset stays, so a retried batch is applied again whole.
+    """
+    keyed = changes(records).where((F.col("kind") == "change") & F.col("id").isNotNull()).select("id", "partition", "offset")
+    newest = keyed.groupBy("id").agg(F.max("offset").alias("offset"))
+    if applied is None:
+        return records, newest
+    stale = (keyed.join(applied.withColumnRenamed("offset", "_applied"), "id").where("offset < _applied")
+             .select("partition", "offset").distinct())
+    return records.join(stale, ["partition", "offset"], "left_anti").select(records.columns), newest
+
+
 def replicate_stream(stream: DataFrame, server: str, database: str, declared: dict[str, list],
                      tables_root: str, initial: dict[str, DataFrame], checkpoint: str,
                      quarantine_root: str | None = None) -> None:
     """Keep every table's current state up to date from the change stream.
 
+    The highest offset applied to each row is kept beside the tables, deletes included, so a change that arrives
+    after a newer one of the same row changes nothing.
+
     Each micro-batch is applied per table with the batch replication plan; a retried
     micro-batch re-applies the same changes, which leaves the table unchanged.  Bad records
     go to ``quarantine_root/batch_id=<n>/table=<t>``, overwritten if the batch is retried.
@@ -180,8 +199,11 @@ def replicate_stream(stream: DataFrame, server: str, database: str, declared: di
             table = topic.split(".")[2]
             store = VersionedTable(batch.sparkSession, f"{tables_root}/{table}")
             target = store.read() if store.exists() else initial.get(table)
+            applied = KeyedStateTable(batch.sparkSession, f"{tables_root}/_applied/{table}", ["id"])
+            records, newest = newer_changes(batch.where(F.col("topic") == topic), applied.read())
             quarantine = f"{quarantine_root}/batch_id={batch_id}/table={table}" if quarantine_root else None
-            rp.replicate_table(batch.sparkSession, batch.where(F.col("topic") == topic), declared.get(table, []),
+            rp.replicate_table(batch.sparkSession, records, declared.get(table, []),
                                target, store, ["id"], quarantine_store=quarantine, quarantine_mode="overwrite")
+            applied.write_batch(newest, batch_id)
 
     run_available(deduped.writeStream.foreachBatch(write), checkpoint)

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators import changes as ch
@@ -10,6 +11,9 @@ from changeflow.sinks.state import KeyedStateTable
 from changeflow.sources.tables import CHANGE_LOG_SCHEMA
 from changeflow.streaming import jobs as sj
 
+from changeflow.sinks.tables import VersionedTable
+
+from .builders import change_log, envelope
 from .compare import assert_same, rows_of_spark
 
 
@@ -38,8 +42,10 @@ def _publish(paths, live):
                 os.link(os.path.join(p, f), os.path.join(live, f"{os.path.basename(p)}-{f}"))
 
 
-def test_restarted_streams_equal_batch(spark, sf001, tmp_folder):
-    parts = _split_log(spark, sf001, tmp_folder, 4)
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 1, 0, 2)])
+def test_restarted_streams_equal_batch(spark, sf001, tmp_folder, order):
+    split = _split_log(spark, sf001, tmp_folder, 4)
+    parts = [split[i] for i in order]
     live = os.path.join(tmp_folder, "live")
     os.makedirs(live)
     state = KeyedStateTable(spark, f"{tmp_folder}/state", ["table_name", "id"], compact_every=2)
@@ -73,3 +79,18 @@ def test_restarted_streams_equal_batch(spark, sf001, tmp_folder):
     assert written.count() == written.select("topic", "partition", "offset").distinct().count()
     batch = ch.extract_after(scan_changelog(log, "haul", "freight_core")).where(F.col("after_json").isNotNull())
     assert written.count() == batch.count()
+
+
+def test_older_changes_that_arrive_late_change_nothing(spark, tmp_folder):
+    topic = "haul.freight_core.things"
+    steps = [[(topic, 0, 10, envelope("u", {"id": 1, "v": "new"})), (topic, 0, 11, envelope("d", None, {"id": 2, "v": "x"}))],
+             [(topic, 0, 3, envelope("c", {"id": 1, "v": "old"})), (topic, 0, 4, envelope("c", {"id": 2, "v": "old"})),
+              (topic, 0, 5, envelope("c", {"id": 3, "v": "only"})), (topic, 0, 6, "cut off")]]
+    live = f"{tmp_folder}/live"
+    for rows in steps:
+        change_log(spark, rows).coalesce(1).write.mode("append").parquet(live)
+        sj.replicate_stream(sj.file_stream(spark, live), "haul", "freight_core", {}, f"{tmp_folder}/tables", {},
+                            f"{tmp_folder}/checkpoint", f"{tmp_folder}/quarantine")
+    got = VersionedTable(spark, f"{tmp_folder}/tables/things").read()
+    assert sorted((r.id, r.v) for r in got.collect()) == [(1, "new"), (3, "only")]
+    assert [r.offset for r in spark.read.parquet(f"{tmp_folder}/quarantine").collect()] == [6]
