@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from .envelope import INTEGER_TYPES
-from .temporal import (days_to_date, micros_to_datetime, millis_to_datetime, parse_date_text,
+from .temporal import (days_to_date, micros_to_datetime, millis_to_datetime, millis_to_instant, parse_date_text,
                        parse_datetime_text, parse_instant_text)
 
 INTEGER_WORDS = ("tinyint", "smallint", "mediumint", "int", "integer", "bigint", "serial")
@@ -144,9 +144,21 @@ def decode_value(value: Column, data_type: str, rule: str = "value") -> Column:
     elif rule == "days":
         out = F.when(is_int, days_to_date(as_long)).when(is_text, parse_date_text(as_text))
     elif rule == "instant":
-        out = F.when(is_text, parse_instant_text(as_text)).when(is_int, F.timestamp_millis(as_long))
+        out = F.when(is_text, parse_instant_text(as_text)).when(is_int, millis_to_instant(as_long))
     elif rule == "boolean":
         out = F.when(is_int, as_long != 0).otherwise(F.try_variant_get(value, "$", "boolean"))
     else:
-        return F.try_variant_get(value, "$", data_type)
+        return _exact_value(value, data_type.lower(), vtype)
     return out.try_cast(data_type)
+
+
+def _exact_value(value: Column, data_type: str, vtype: Column) -> Column:
+    """A value that fits ``data_type`` without rounding or conversion between kinds; else null."""
+    got = F.try_variant_get(value, "$", data_type)
+    number = re.fullmatch(r"decimal\((\d+),(\d+)\)", data_type)
+    if data_type not in ("bigint", "int", "smallint", "tinyint") and not number:
+        return got
+    # The widest decimal with as many digits before the point keeps whatever rounding would drop.
+    whole = int(number[1]) - int(number[2]) if number else 19
+    exact = F.try_variant_get(value, "$", f"decimal(38,{38 - whole})")
+    return F.when((vtype != "BOOLEAN") & (exact == got), got)

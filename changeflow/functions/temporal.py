@@ -21,6 +21,8 @@ ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
 ISO_WITH_OFFSET_FRACTION = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 US_DATETIME = "MM/dd/yyyy HH:mm:ss"
 ISO_DATE = "yyyy-MM-dd"
+#: The first and last millisecond of years 1 to 9999.
+YEARS_IN_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _c(col: str | Column) -> Column:
@@ -32,13 +34,21 @@ def _epoch_ntz() -> Column:
 
 
 def millis_to_datetime(col: str | Column) -> Column:
-    """Epoch milliseconds to a zone-free timestamp; negative values go before 1970."""
-    return F.timestamp_add("MILLISECOND", _c(col), _epoch_ntz())
+    """Epoch milliseconds to a zone-free timestamp; negative values go before 1970, null outside years 1 to 9999."""
+    millis = _c(col)
+    return F.when(millis.between(*YEARS_IN_MILLIS), F.timestamp_add("MILLISECOND", millis, _epoch_ntz()))
 
 
 def micros_to_datetime(col: str | Column) -> Column:
-    """Epoch microseconds to a zone-free timestamp."""
-    return F.timestamp_add("MICROSECOND", _c(col), _epoch_ntz())
+    """Epoch microseconds to a zone-free timestamp, null outside years 1 to 9999."""
+    micros = _c(col)
+    low, high = YEARS_IN_MILLIS
+    return F.when(micros.between(low * 1000, high * 1000 + 999), F.timestamp_add("MICROSECOND", micros, _epoch_ntz()))
+
+
+def millis_to_instant(col: str | Column) -> Column:
+    """Epoch milliseconds to a TIMESTAMP, null outside years 1 to 9999."""
+    return F.when(_c(col).between(*YEARS_IN_MILLIS), F.timestamp_millis(_c(col)))
 
 
 def days_to_date(col: str | Column) -> Column:
@@ -61,12 +71,12 @@ def parse_instant_text(col: str | Column) -> Column:
 
 
 def parse_datetime_text(col: str | Column) -> Column:
-    """DATETIME text: ISO with an offset (converted to UTC) or ``MM/dd/yyyy HH:mm:ss``."""
+    """DATETIME text: ISO with an offset and whole seconds (converted to UTC) or ``MM/dd/yyyy HH:mm:ss``."""
     t = trim_blanks(_c(col))
     # Parsing the US form with an appended "Z" reads it as UTC, so converting the
     # instant back to UTC wall-clock time returns the text as written.
     us = F.try_to_timestamp(F.concat(t, F.lit(" Z")), F.lit(US_DATETIME + " X"))
-    return F.coalesce(instant_to_utc_ntz(parse_instant_text(t)), instant_to_utc_ntz(us))
+    return F.coalesce(instant_to_utc_ntz(F.try_to_timestamp(t, F.lit(ISO_WITH_OFFSET))), instant_to_utc_ntz(us))
 
 
 def parse_date_text(col: str | Column) -> Column:
