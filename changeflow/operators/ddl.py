@@ -24,7 +24,8 @@ BLOCK_COMMENT = r"/\*(?s:.*?)\*/"
 LINE_COMMENT = r"(?:--|#)[^\n]*+"
 ATOM = f"(?:{SINGLE_QUOTED}|{DOUBLE_QUOTED}|{BACKTICKED}|{BLOCK_COMMENT}|{LINE_COMMENT})"
 QUOTED_OR_COMMENT = f"(?:{SINGLE_QUOTED}|{DOUBLE_QUOTED}|{BLOCK_COMMENT}|{LINE_COMMENT})"
-NESTING_DEPTH = 6
+#: Parentheses may nest this deep; the expressions below grow by one level for each.
+NESTING_DEPTH = 24
 
 
 def _parenthesised(depth: int) -> str:
@@ -50,6 +51,7 @@ CREATE_WITH_BODY = (rf"(?i)^CREATE{GAP}++(?:TEMPORARY{GAP}++)?TABLE{GAP}++(?:IF{
                     rf"({QUALIFIED}){GAP}*+({PAREN})")
 CREATE_LIKE = (rf"(?i)^CREATE{GAP}++(?:TEMPORARY{GAP}++)?TABLE{GAP}++(?:IF{GAP}++NOT{GAP}++EXISTS{GAP}++)?"
                rf"({QUALIFIED}){GAP}*+\(?{GAP}*+LIKE{GAP}++({QUALIFIED})")
+CREATE_TEMPORARY = rf"(?i)^CREATE{GAP}++TEMPORARY\b"
 ALTER_TABLE = rf"(?is)^ALTER{GAP}++(?:ONLINE{GAP}++|IGNORE{GAP}++)*TABLE{GAP}++({QUALIFIED}){GAP}++(.*)$"
 RENAME_TABLE = rf"(?is)^RENAME{GAP}++TABLES?{GAP}++(.*)$"
 DROP_TABLE = rf"(?is)^DROP{GAP}++(?:TEMPORARY{GAP}++)?TABLES?{GAP}++(?:IF{GAP}++EXISTS{GAP}++)?(.*)$"
@@ -57,6 +59,8 @@ CONSTRAINT_ITEM = r"(?i)^(?:PRIMARY\s+KEY|KEY|INDEX|UNIQUE|CONSTRAINT|FOREIGN\s+
 COLUMN_HEAD = rf"^({IDENT})\s++([A-Za-z][A-Za-z0-9_]*+)"
 TYPE_ARGS = rf"^{IDENT}\s++[A-Za-z][A-Za-z0-9_]*+\s*+\(((?:{SINGLE_QUOTED}|{DOUBLE_QUOTED}|[^()'\"])*+)\)"
 NOT_NULL = r"(?i)\bNOT\s+NULL\b"
+INLINE_PRIMARY = r"(?i)\bPRIMARY\s+KEY\b"
+INLINE_UNIQUE = r"(?i)\bUNIQUE\b"
 UNSIGNED = r"(?i)\bUNSIGNED\b"
 
 
@@ -83,6 +87,11 @@ def _blank_quoted(c: Column) -> Column:
     return F.regexp_replace(c, QUOTED_OR_COMMENT, " ")
 
 
+def _outside_parentheses(c: Column) -> Column:
+    """Only the words of a column definition that stand outside quotes, comments and parentheses."""
+    return F.regexp_replace(_blank_quoted(c), PAREN, " ")
+
+
 # ---------------------------------------------------------------------------
 # Events and statements
 # ---------------------------------------------------------------------------
@@ -118,7 +127,9 @@ def create_table_events(events: DataFrame) -> DataFrame:
     st = ddl_statements(events)
     name = F.regexp_extract("stmt", CREATE_WITH_BODY, 1)
     group = F.regexp_extract("stmt", CREATE_WITH_BODY, 2)
-    out = st.where(F.col("stmt").rlike(CREATE_WITH_BODY)).select(
+    defines = (F.col("stmt").rlike(CREATE_WITH_BODY) & ~F.col("stmt").rlike(CREATE_LIKE)
+               & ~F.col("stmt").rlike(CREATE_TEMPORARY))
+    out = st.where(defines).select(
         "offset", "stmt_pos",
         F.coalesce(_db_part(name), F.col("event_db")).alias("db"),
         _last_part(name).alias("table_name"),
@@ -143,7 +154,7 @@ def column_catalog(create_events: DataFrame) -> DataFrame:
                         F.posexplode("items").alias("pos", "item"))
     head_name = F.regexp_extract("item", COLUMN_HEAD, 1)
     rest = F.regexp_replace("item", rf"^{IDENT}", "")
-    blanked = _blank_quoted(rest)
+    blanked = _outside_parentheses(rest)
     args = F.regexp_extract("item", TYPE_ARGS, 1)
     has_args = F.col("item").rlike(TYPE_ARGS)
     return cols.where(F.col("item").rlike(COLUMN_HEAD)).select(
@@ -210,26 +221,31 @@ def constraint_catalog(create_events: DataFrame) -> DataFrame:
                           F.posexplode(F.filter(_items(F.col("body")), lambda x: F.length(x) > 0)).alias("pos", "item"))
     rest = F.regexp_replace("item", _CONSTRAINT_PREFIX, "")
     cname = F.regexp_extract("item", _CONSTRAINT_NAME, 1)
-    kind = (F.when(~F.col("item").rlike(CONSTRAINT_ITEM),
-                   F.when(_blank_quoted(F.regexp_replace("item", rf"^{IDENT}", "")).rlike(NOT_NULL), "not_null"))
+    words = _outside_parentheses(F.regexp_replace("item", rf"^{IDENT}", ""))
+    inline = F.filter(F.array(F.when(words.rlike(NOT_NULL), "not_null"), F.when(words.rlike(INLINE_PRIMARY), "primary"),
+                              F.when(words.rlike(INLINE_UNIQUE), "unique")), lambda k: k.isNotNull())
+    is_column = ~F.col("item").rlike(CONSTRAINT_ITEM)
+    items = items.withColumn("inline", F.explode_outer(F.when(is_column, inline)))
+    kind = (F.when(is_column, F.col("inline"))
             .when(rest.rlike(r"(?i)^PRIMARY\s+KEY\b"), "primary")
             .when(rest.rlike(r"(?i)^UNIQUE\b"), "unique")
             .when(rest.rlike(r"(?i)^FOREIGN\s+KEY\b"), "foreign")
             .when(rest.rlike(r"(?i)^CHECK\b"), "check"))
     given = F.when(cname != "", _unquote(cname))
-    name = (F.when(kind == "not_null", _unquote(F.regexp_extract("item", COLUMN_HEAD, 1)))
+    column = _unquote(F.regexp_extract("item", COLUMN_HEAD, 1))
+    name = (F.when(is_column, F.when(kind == "not_null", column))
             .when(kind == "unique", F.coalesce(given, F.when(F.regexp_extract(rest, _UNIQUE_NAME, 1) != "",
                                                              _unquote(F.regexp_extract(rest, _UNIQUE_NAME, 1)))))
             .when(kind == "foreign", F.coalesce(given, F.when(F.regexp_extract(rest, _FOREIGN_NAME, 1) != "",
                                                               _unquote(F.regexp_extract(rest, _FOREIGN_NAME, 1)))))
             .otherwise(given))
-    columns = (F.when(kind == "not_null", F.array(name))
+    columns = (F.when(is_column, F.array(column))
                .when(kind.isin("primary", "unique", "foreign"), _column_list(F.regexp_extract(rest, _FIRST_GROUP, 1))))
     found = items.select("db", "table_name", "pos", kind.alias("kind"), name.alias("name"),
                          columns.alias("columns")).where(F.col("kind").isNotNull())
     # Ordinal among the table's constraints: rank the item positions within the table.
     # The number of items per CREATE TABLE is small and bounded by the statement text.
-    w = Window.partitionBy("db", "table_name").orderBy("pos")
+    w = Window.partitionBy("db", "table_name").orderBy("pos", "kind")
     return found.select("db", "table_name", F.row_number().over(w).cast("int").alias("ordinal"),
                         "kind", "name", "columns")
 
@@ -238,6 +254,8 @@ def constraint_catalog(create_events: DataFrame) -> DataFrame:
 # ALTER / RENAME / DROP
 # ---------------------------------------------------------------------------
 _ADD_CONSTRAINT = r"(?i)^ADD\s++(?:CONSTRAINT\b|PRIMARY\s++KEY\b|UNIQUE\b|FOREIGN\s++KEY\b|CHECK\b|KEY\b|INDEX\b|FULLTEXT\b|SPATIAL\b)"
+_ADD_LIST = rf"(?i)^ADD\s*+(?:COLUMN\s*+)?({PAREN})\s*$"
+_PARTITIONS = r"(?i)^(?:ADD|DROP|TRUNCATE|REORGANIZE|REMOVE)\s++PARTITION(?:S|ING)?\b(?!\s*+(?:$|[A-Za-z]++\s*+\())"
 _ADD_COLUMN = rf"(?i)^ADD\s++(?:COLUMN\s++)?({IDENT})\s++([A-Za-z][A-Za-z0-9_]*+(?:\s*+\((?:{SINGLE_QUOTED}|[^()'])*+\))?(?:\s++UNSIGNED\b)?)"
 _DROP_CONSTRAINT = rf"(?i)^DROP\s++(?:PRIMARY\s++KEY\b|FOREIGN\s++KEY\s++({IDENT})|(?:INDEX|KEY|CONSTRAINT|CHECK)\s++({IDENT}))"
 _DROP_COLUMN = rf"(?i)^DROP\s++(?:COLUMN\s++)?({IDENT})"
@@ -259,17 +277,25 @@ def _type_text(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"\s+", " "))
 
 
+def _added_columns(action: Column) -> Column:
+    """``ADD (x int, y int)`` as one action for each column; any other action as it is."""
+    group = F.regexp_extract(F.trim(action), _ADD_LIST, 1)
+    inner = _items(F.substring(group, F.lit(2), F.length(group) - 2))
+    return F.when(group != "", F.transform(inner, lambda x: F.concat(F.lit("ADD "), x))).otherwise(F.array(action))
+
+
 def _alter_actions(events: DataFrame) -> DataFrame:
     """ALTER / RENAME actions, with the AFTER / FIRST placement of added columns."""
     st = ddl_statements(events)
     alters = st.where(F.col("stmt").rlike(ALTER_TABLE)).select(
         "offset", "stmt_pos",
         _last_part(F.regexp_extract("stmt", ALTER_TABLE, 1)).alias("table_name"),
-        F.posexplode(_items(F.regexp_extract("stmt", ALTER_TABLE, 2))).alias("action_pos", "a"),
+        F.coalesce(_db_part(F.regexp_extract("stmt", ALTER_TABLE, 1)), F.col("event_db")).alias("db"),
+        F.posexplode(F.flatten(F.transform(_items(F.regexp_extract("stmt", ALTER_TABLE, 2)), _added_columns))).alias("action_pos", "a"),
     )
     a = F.trim(F.col("a"))
     add_c = F.regexp_extract(a, _ADD_COLUMN, 1)
-    action = (F.when(a.rlike(_ADD_CONSTRAINT), "add_constraint")
+    action = (F.when(a.rlike(_PARTITIONS), "other").when(a.rlike(_ADD_CONSTRAINT), "add_constraint")
               .when(a.rlike(_ADD_COLUMN), "add_column")
               .when(a.rlike(_DROP_CONSTRAINT), "drop_constraint")
               .when(a.rlike(_DROP_COLUMN), "drop_column")
@@ -295,17 +321,17 @@ def _alter_actions(events: DataFrame) -> DataFrame:
                 .when(action == "change_column", _nonempty(_type_text(F.regexp_extract(a, _CHANGE_COLUMN, 3)))))
     blanked = _blank_quoted(a)
     after_col = F.when(blanked.rlike(_PLACE_AFTER), _unquote(F.regexp_extract(blanked, _PLACE_AFTER, 1)))
-    alter_rows = alters.select("offset", "stmt_pos", F.col("action_pos").cast("int").alias("action_pos"),
+    alter_rows = alters.select("offset", "stmt_pos", "db", F.col("action_pos").cast("int").alias("action_pos"),
                                "table_name", action.alias("action"), name.alias("name"),
                                new_name.alias("new_name"), new_type.alias("new_type"),
                                after_col.alias("place_after"), blanked.rlike(_PLACE_FIRST).alias("place_first"))
     renames = st.where(F.col("stmt").rlike(RENAME_TABLE)).select(
-        "offset", "stmt_pos",
+        "offset", "stmt_pos", "event_db",
         F.posexplode(_items(F.regexp_extract("stmt", RENAME_TABLE, 1))).alias("action_pos", "pair"),
     )
     pair = F.trim(F.col("pair"))
     rename_rows = renames.where(pair.rlike(_RENAME_PAIR)).select(
-        "offset", "stmt_pos", F.col("action_pos").cast("int").alias("action_pos"),
+        "offset", "stmt_pos", F.coalesce(_db_part(F.regexp_extract(pair, _RENAME_PAIR, 1)), F.col("event_db")).alias("db"), F.col("action_pos").cast("int").alias("action_pos"),
         _last_part(F.regexp_extract(pair, _RENAME_PAIR, 1)).alias("table_name"),
         F.lit("rename_table").alias("action"),
         _last_part(F.regexp_extract(pair, _RENAME_PAIR, 1)).alias("name"),
@@ -364,17 +390,22 @@ def strip_ddl_backticks(history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Folding the DDL log into current column lists
 # ---------------------------------------------------------------------------
-# Chains of LIKE / RENAME copies are resolved this many levels deep.
-COPY_ROUNDS = 4
+PLACE = "decimal(38,0)"
 
 
 def _pack(offset: Column, stmt_pos: Column, action_pos: Column, ordinal: Column) -> Column:
-    """One sortable long for a position in the DDL log (statement, action, column)."""
-    return ((offset.cast("long") * 1000 + stmt_pos) * 1000 + action_pos) * 10000 + ordinal
+    """One sortable number for a position in the DDL log: six digits each for statement, action and column."""
+    million = F.lit(1_000_000)
+    return ((offset.cast(PLACE) * million + stmt_pos).cast(PLACE) * million + action_pos).cast(PLACE) * million + ordinal
 
 
 def _seq(major: Column, minor: Column | None = None) -> Column:
-    return F.struct(major.alias("major"), (minor if minor is not None else F.lit(0).cast("long")).alias("minor"))
+    return F.struct(major.cast(PLACE).alias("major"), (minor if minor is not None else F.lit(0)).cast(PLACE).alias("minor"))
+
+
+def _in_db(db: Column, table: Column) -> Column:
+    """One name for a table of a database, so that equal names in two databases stay apart."""
+    return F.concat(F.coalesce(db, F.lit("")), F.lit("\0"), table)
 
 
 def declared_type_text_expr() -> Column:
@@ -390,20 +421,28 @@ def column_events(events: DataFrame) -> DataFrame:
     ``modify`` or ``rename`` (a CHANGE COLUMN's new name, which keeps the old column's slot).
     """
     st = ddl_statements(events)
-    creates = create_table_events(events)
+    creates = create_table_events(events).withColumn("table_name", _in_db(F.col("db"), F.col("table_name")))
     cols = column_catalog(creates)
     zero = F.lit(0)
     at_stmt = _pack(F.col("offset"), F.col("stmt_pos"), zero, zero)
     at_action = _pack(F.col("offset"), F.col("stmt_pos"), F.col("action_pos"), zero)
-    likes = st.where(~F.col("stmt").rlike(CREATE_WITH_BODY) & F.col("stmt").rlike(CREATE_LIKE)).select(
-        "offset", "stmt_pos", _last_part(F.regexp_extract("stmt", CREATE_LIKE, 1)).alias("table_name"),
-        _last_part(F.regexp_extract("stmt", CREATE_LIKE, 2)).alias("src_table"))
-    alters = _alter_actions(events)
+
+    def full_name(qualified: Column) -> Column:
+        return _in_db(F.coalesce(_db_part(qualified), F.col("event_db")), _last_part(qualified))
+
+    likes = st.where(F.col("stmt").rlike(CREATE_LIKE) & ~F.col("stmt").rlike(CREATE_TEMPORARY)).select(
+        "offset", "stmt_pos", full_name(F.regexp_extract("stmt", CREATE_LIKE, 1)).alias("table_name"),
+        full_name(F.regexp_extract("stmt", CREATE_LIKE, 2)).alias("src_table"))
+    is_rename = F.col("action") == "rename_table"
+    alters = _alter_actions(events).withColumns({
+        "table_name": _in_db(F.col("db"), F.col("table_name")),
+        "name": F.when(is_rename, _in_db(F.col("db"), F.col("name"))).otherwise(F.col("name")),
+        "new_name": F.when(is_rename, _in_db(F.col("db"), F.col("new_name"))).otherwise(F.col("new_name"))})
     renames = alters.where(F.col("action") == "rename_table")
     drops = st.where(F.col("stmt").rlike(DROP_TABLE)).select(
         "offset", "stmt_pos",
         F.explode(F.transform(_items(F.regexp_extract("stmt", DROP_TABLE, 1)),
-                              lambda x: _last_part(F.regexp_extract(F.trim(x), rf"^({QUALIFIED})", 1)))).alias("table_name"))
+                              lambda x: full_name(F.regexp_extract(F.trim(x), rf"^({QUALIFIED})", 1)))).alias("table_name"))
 
     def col_action(action: str, op: str, name: str = "name", typ: str | None = "new_type", src: str | None = None,
                    sub: int = 0) -> DataFrame:
@@ -459,12 +498,12 @@ def _column_slots(col_ev: DataFrame) -> DataFrame:
     FIRST before an earlier one); ``AFTER y`` sits right after y (a later AFTER y before an
     earlier one), as MySQL places them.
     """
-    lowest = F.lit(-(2 ** 63)).cast("long")
+    lowest = F.lit("-" + "9" * 38).cast(PLACE)
     adds = col_ev.where(F.col("op") == "add").groupBy("table_name", "column_name").agg(
         F.min(F.struct("seq", "place_after", "place_first")).alias("a"))
     base = F.when(F.coalesce(F.col("a.place_first"), F.lit(False)),
-                  F.struct(lowest.alias("major"), (-F.col("a.seq.major")).alias("minor"),
-                           F.lit(0).cast("long").alias("sub"))) \
+                  F.struct(lowest.alias("major"), (-F.col("a.seq.major")).cast(PLACE).alias("minor"),
+                           F.lit(0).cast(PLACE).alias("sub"))) \
         .otherwise(F.struct(F.col("a.seq.major").alias("major"), F.col("a.seq.minor").alias("minor"),
                             lowest.alias("sub")))
     slots = adds.select("table_name", "column_name", base.alias("base"), F.col("a.place_after").alias("after"),
@@ -472,7 +511,7 @@ def _column_slots(col_ev: DataFrame) -> DataFrame:
     ref = slots.select("table_name", F.col("column_name").alias("after"), F.col("base").alias("ref"))
     placed = slots.join(ref, ["table_name", "after"], "left")
     after_slot = F.struct(F.col("ref.major").alias("major"), F.col("ref.minor").alias("minor"),
-                          (-F.col("at")).alias("sub"))
+                          (-F.col("at")).cast(PLACE).alias("sub"))
     return placed.select("table_name", "column_name",
                          F.when(F.col("ref").isNotNull(), after_slot).otherwise(F.col("base")).alias("slot"))
 
@@ -481,18 +520,19 @@ def evolve_catalog(events: DataFrame) -> DataFrame:
     """Each table's current columns after folding CREATE, LIKE, ALTER, RENAME and DROP in log order.
 
     LIKE and RENAME copy the source table's column events as of the copy, placed at the copy's
-    position (their own order kept).  Output: (table_name, ordinal, column_name, column_type)
+    position (their own order kept).  Output: (db, table_name, ordinal, column_name, column_type)
     for tables that exist at the end of the log.
     """
     # Each round refers to the event table three times; checkpointing it (a small table) keeps
     # the plan from growing with every round.
     ev = _cut(column_events(events))
-    for _ in range(COPY_ROUNDS):
+    # Each pass resolves at least the earliest copy in the log, so the passes end.
+    while not ev.where(F.col("op") == "copy").isEmpty():
         pending = ev.where(F.col("op") == "copy")
-        # Resolve a copy only once its source table has no unresolved copy of its own.
-        copies = pending.select(F.col("table_name").alias("dst"), F.col("seq").alias("at"),
-                                F.col("src_table").alias("src")) \
-            .join(pending.select(F.col("table_name").alias("src")).distinct(), "src", "left_anti")
+        # A copy is ready once its source has no unresolved copy earlier in the log.
+        waiting = pending.select(F.col("table_name").alias("of"), F.col("seq").alias("before"))
+        copies = pending.select(F.col("table_name").alias("dst"), F.col("seq").alias("at"), F.col("src_table").alias("src")) \
+            .join(waiting, (F.col("src") == F.col("of")) & (F.col("before") < F.col("at")), "left_anti")
         src_ev = ev.where(F.col("op") != "copy").withColumnRenamed("table_name", "src").drop("src_table") \
             .withColumn("src_table", F.lit(None).cast("string"))
         cand = src_ev.join(copies, "src").where(F.col("seq") < F.col("at"))
@@ -525,5 +565,8 @@ def evolve_catalog(events: DataFrame) -> DataFrame:
         .join(typed, ["table_name", "column_name"], "left")
     # One table's column list is short, so ranking its columns in one window is bounded.
     w = Window.partitionBy("table_name").orderBy(F.coalesce("rename_slot", "slot"), "column_name")
-    return exists.select("table_name", F.row_number().over(w).cast("int").alias("ordinal"), "column_name",
-                         F.col("t.column_type").alias("column_type"))
+    listed = exists.select("table_name", F.row_number().over(w).cast("int").alias("ordinal"), "column_name",
+                           F.col("t.column_type").alias("column_type"))
+    db = F.substring_index("table_name", "\0", 1)
+    return listed.select(F.when(db != "", db).alias("db"), F.substring_index("table_name", "\0", -1).alias("table_name"),
+                         "ordinal", "column_name", "column_type")

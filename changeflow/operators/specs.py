@@ -18,7 +18,9 @@ _FIELD_SPLIT = r",(?![^(]*\))"
 
 def catalog_from_spec(specs: DataFrame) -> DataFrame:
     """(path, table_name, ordinal, column_name, data_type, not_null) from spec files."""
-    parsed = specs.select("path", F.from_json("body", "map<string,string>").alias("m"))
+    # from_json reads an object and ignores what follows it; a body with anything else around its object gives nothing.
+    whole = F.regexp_replace("body", r'"(?:[^"\\]|\\.)*+"', "").rlike(r"^\s*\{[^{}]*\}\s*$")
+    parsed = specs.where(whole).select("path", F.from_json("body", "map<string,string>").alias("m"))
     tables = parsed.select("path", F.explode("m").alias("table_name", "spec"))
     parts = tables.select(
         "path", "table_name",
