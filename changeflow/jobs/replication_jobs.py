@@ -123,8 +123,9 @@ def warehouse_json_load_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stage decoded latest images as JSON lines, load them by name under target types, upsert by id."""
     work = new_work_dir(spark, "warehouse_json_load")
     target = snapshot(spark, folder)
-    good = rp.classified(table_log(spark, folder, SHIPMENTS)).where((F.col("kind") == "change") & F.col("reason").isNull())
-    winners = rp.materialize(rp.latest_changes(good, KEYS))
+    classified = rp.classified(table_log(spark, folder, SHIPMENTS))
+    rp.store_quarantine(classified, f"{work}/quarantine")
+    winners = rp.materialize(rp.latest_changes(classified.where((F.col("kind") == "change") & F.col("reason").isNull()), KEYS))
     observed, n, n_bytes = observed_schema_count_bytes(
         winners.select(F.when(~F.col("_delete"), F.col("after")).alias("after")))
     declared = declared_rules(declared_columns(spark, folder, SHIPMENTS))

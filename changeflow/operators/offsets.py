@@ -157,7 +157,3 @@ def offset_range_bounds(log: DataFrame, topic: str, skip: int, width: int) -> Da
             .agg(F.min("offset").alias("m"))
             .select("topic", "partition", (F.col("m") + skip).alias("from_offset"),
                     (F.col("m") + skip + width).alias("until_offset")))
-
-
-def in_range(col: Column, lo: Column, hi: Column) -> Column:
-    return (col >= lo) & (col < hi)

@@ -158,6 +158,13 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
     return TableResult(table="", status="ok", path=path, n_changes=n_changes, columns=merged.columns)
 
 
+def store_quarantine(records: DataFrame, path: str) -> None:
+    """Write the classified records that have a reason, one row for each log position; a retry replaces them."""
+    bad = records.where(F.col("reason").isNotNull())
+    bad.select("topic", "partition", "offset", "reason", F.col("value").cast("string").alias("value_text")) \
+        .dropDuplicates(["topic", "partition", "offset"]).write.mode("overwrite").parquet(path)
+
+
 def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_rows: list | Future,
                     target: DataFrame | None, store: VersionedTable, keys: list[str] | None = None,
                     add_new_columns: bool = True, quarantine_store: str | None = None,

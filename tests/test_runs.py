@@ -55,6 +55,16 @@ def test_two_incremental_runs_equal_one(spark, sf001, tmp_folder):
         inc = VersionedTable(spark, f"{tmp_folder}/inc/tables/{table}").read()
         one = VersionedTable(spark, f"{tmp_folder}/one/tables/{table}").read()
         assert_same(rows_of_spark(inc.select(*one.columns)), rows_of_spark(one))
+    bad = [spark.read.parquet(f"{tmp_folder}/{run}/quarantine").select("topic", "partition", "offset", "reason") for run in ("inc", "one")]
+    assert bad[1].count() > 0
+    assert_same(rows_of_spark(bad[0]), rows_of_spark(bad[1]))
     inc_ledger = VersionedTable(spark, f"{tmp_folder}/inc/ledger").read()
     one_ledger = VersionedTable(spark, f"{tmp_folder}/one/ledger").read()
     assert_same(rows_of_spark(inc_ledger), rows_of_spark(one_ledger))
+
+
+def test_topics_that_the_broker_does_not_list_are_left_out(spark, sf001, tmp_folder):
+    log = read_table(spark, sf001, "change_log")
+    extra = log.where(F.col("topic") == "haul.freight_core.trucks").withColumn("topic", F.lit("haul.freight_core.unlisted"))
+    topics = {r.topic for r in replicate_all(spark, sf001, work=tmp_folder, log=log.union(extra)).collect()}
+    assert "haul.freight_core.trucks" in topics and "haul.freight_core.unlisted" not in topics
