@@ -15,7 +15,10 @@ Two physical strategies give the same result:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A change set is broadcast to the target scan only when both its counted rows and its
@@ -49,10 +52,15 @@ def insert_unmatched(target: DataFrame, rows: DataFrame, keys: list[str]) -> Dat
         .select(*target.columns)
 
 
+def _without_key(keys: list[str]) -> Column:
+    """Rows that no change can match; they stay out of full outer joins, where they would all meet in one task."""
+    return reduce(or_, [F.col(k).isNull() for k in keys])
+
+
 def upsert(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Update matched keys and insert new ones as one unit (both judged against the original target)."""
     image = [c for c in rows.columns if c not in keys and c in target.columns]
-    t = target.withColumn("_t", F.lit(True))
+    t = target.where(~_without_key(keys)).withColumn("_t", F.lit(True))
     r = rows.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in image], F.lit(True).alias("_c"))
     j = t.join(r, keys, "full_outer")
     cols = []
@@ -63,7 +71,7 @@ def upsert(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
             cols.append(F.when(F.col("_c"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.when(F.col("_t"), F.col(c)).alias(c))
-    return j.select(*cols)
+    return j.select(*cols).unionByName(target.where(_without_key(keys)))
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_new_columns: bool = True,
@@ -115,10 +123,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
         new = c_side.where(~F.col("_delete") & ~F.col("_fresh")).join(F.broadcast(present), keys, "left_anti")
         inserts = insert_row(new)
     else:
-        t = target.withColumn("_t", F.lit(True))
+        t = target.where(~_without_key(keys)).withColumn("_t", F.lit(True))
         j = t.join(c_side, keys, "full_outer")
         kept = j.where(F.col("_t") & (F.col("_c").isNull() | (~F.col("_delete") & ~F.col("_fresh")))) \
             .select(*merged_row())
+        keyless = target.where(_without_key(keys)).join(c_side.where(F.lit(False)), keys, "left")
+        kept = kept.unionByName(keyless.select(*merged_row()))
         inserts = insert_row(j.where(F.col("_t").isNull() & ~F.col("_delete") & ~F.col("_fresh")))
     return kept.select(*out).unionByName(inserts.select(*out)).unionByName(fresh_inserts.select(*out))
 
