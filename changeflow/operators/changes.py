@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.envelope import changes, member
+from .offsets import n_seen, offset_bucket, offsets_seen
 from .topics import table_of
 
 POSITION = ["topic", "partition", "offset"]
@@ -130,8 +131,14 @@ def redelivered_records(keyed: DataFrame) -> DataFrame:
 
 
 def landing_duplicates(log: DataFrame) -> DataFrame:
-    """Log positions landed more than once, and whether all copies agree in every column."""
+    """Log positions landed more than once, and whether all copies agree in every column.
+
+    Keys and values are compared by their SHA-256, so that they aren't shuffled.
+    """
     others = [c for c in log.columns if c not in POSITION]
+    digests = {c: F.unhex(F.sha2(F.col(c).cast("binary"), 256)) for c in others
+               if log.schema[c].dataType.typeName() in ("binary", "string")}
+    log = log.withColumns(digests)
     same = [((F.count(c) == 0) | ((F.count(c) == F.count(F.lit(1))) & F.min(c).eqNullSafe(F.max(c))))
             for c in others]
     identical = same[0]
@@ -160,10 +167,15 @@ def change_counts_by_topic_op(log: DataFrame) -> DataFrame:
     return per_pos.groupBy(table_of("topic").alias("table_name"), "day", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
-def lag_records(log: DataFrame) -> DataFrame:
-    """Readable records with a commit time, one per distinct position: table_name, lag_ms, source_ms, op."""
+def lag_records(log: DataFrame, above_ms: int | None = None) -> DataFrame:
+    """Readable records with a commit time, one per distinct position: table_name, lag_ms, source_ms, op.
+
+    With ``above_ms``, only those that took longer; the others are dropped before repeats are.
+    """
     ch = changes(log).where((F.col("kind") == "change") & F.col("source_ms").isNotNull())
     lag = F.unix_millis(F.col("timestamp")) - F.col("source_ms")
+    if above_ms is not None:
+        ch = ch.where(lag > above_ms)
     per_pos = ch.select(*POSITION, lag.alias("lag_ms"), "source_ms", "op", "timestamp") \
         .groupBy(*POSITION).agg(F.first("lag_ms").alias("lag_ms"), F.first("source_ms").alias("source_ms"),
                                 F.first("op").alias("op"), F.first("timestamp").alias("timestamp"))
@@ -226,18 +238,21 @@ def approx_lag_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def late_arrivals(log: DataFrame, threshold_ms: int = 600_000) -> DataFrame:
     """Per (table, commit day): changes that reached the log more than ``threshold_ms`` after commit."""
-    lags = lag_records(log).where(F.col("lag_ms") > threshold_ms)
+    lags = lag_records(log, above_ms=threshold_ms)
     return lags.groupBy("table_name", utc_date_of_millis(F.col("source_ms")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_late"), F.max("lag_ms").alias("max_lag_ms"))
 
 
-def approx_distinct_keys(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per table: exact record count (distinct positions) and a HyperLogLog estimate of distinct keys."""
+def approx_distinct_keys(log: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per table: exact record count (distinct positions) and a HyperLogLog estimate of distinct keys.
+
+    A sketch has 2 ** ``log2_size`` counters; 14 give a standard error below 1%.
+    """
     ch = changes(log).where(F.col("kind") == "change")
-    per_pos = ch.groupBy(*POSITION).agg(F.first("id").alias("id"))
-    return per_pos.groupBy(table_of("topic").alias("table_name")).agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_keys"))
+    buckets = ch.groupBy("topic", "partition", offset_bucket()).agg(
+        offsets_seen(), F.hll_sketch_agg("id", F.lit(log2_size)).alias("keys"))
+    return buckets.groupBy(table_of("topic").alias("table_name")).agg(
+        n_seen().alias("n_records"), F.hll_sketch_estimate(F.hll_union_agg("keys")).cast("double").alias("approx_keys"))
 
 
 def hot_keys_top_k(keyed: DataFrame, k: int = 10) -> DataFrame:

@@ -79,8 +79,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
     """Apply upserts, deletes and re-creates to ``target`` by key.
 
     ``changes`` must hold one row per key.  ``broadcast_rows`` and ``broadcast_bytes`` are its
-    measured row count and size when the caller has them (e.g. after a checkpoint); within
-    ``BROADCAST_CHANGES`` rows and ``BROADCAST_BYTES`` the broadcast strategy is used.
+    measured row count and size when the caller has them (e.g. after a checkpoint); if both are given and
+    within ``BROADCAST_CHANGES`` rows and ``BROADCAST_BYTES``, the broadcast strategy is used.
     """
     out = _out_columns(target, changes, keys, add_new_columns)
     image = [c for c in changes.columns if c not in ("_delete", "_fresh") and c not in keys]
@@ -112,7 +112,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: list[str], add_ne
     fresh_inserts = insert_row(renamed.where(F.col("_fresh") & ~F.col("_delete")))
     c_side = renamed.withColumn("_c", F.lit(True))
     small_enough = (broadcast_rows is not None and broadcast_rows <= BROADCAST_CHANGES
-                    and (broadcast_bytes is None or broadcast_bytes <= BROADCAST_BYTES))
+                    and broadcast_bytes is not None and broadcast_bytes <= BROADCAST_BYTES)
     if small_enough:
         small = F.broadcast(c_side)
         # Target rows: untouched ones pass, updated ones take the image, deleted or re-created ones go.

@@ -20,18 +20,34 @@ GAP_BUCKET = 1 << 20
 BROADCAST_ROWS = 200_000
 
 
-def distinct_positions(log: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); repeated copies collapse, earliest timestamp kept."""
-    return log.groupBy("topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))
+def offset_bucket() -> Column:
+    """The range of offsets that one bitmap of ``offsets_seen`` covers; group by it and by topic and partition."""
+    return F.bitmap_bucket_number("offset").alias("bucket")
+
+
+def offsets_seen(where: Column | None = None) -> Column:
+    """The offsets of a bucket as a bitmap, of the rows that ``where`` picks.
+
+    Repeats set the same bit, and tasks combine their bitmaps before the shuffle, so counting distinct
+    records moves a few bytes per thousand of them.
+    """
+    bit = F.bitmap_bit_position("offset")
+    return F.bitmap_construct_agg(bit if where is None else F.when(where, bit)).alias("seen")
+
+
+def n_seen() -> Column:
+    """How many distinct offsets the bitmaps ``seen`` of several buckets hold."""
+    return F.sum(F.bitmap_count("seen"))
 
 
 def high_water_marks(log: DataFrame) -> DataFrame:
     """Per (topic, partition): max_offset, next_offset, n_records (distinct offsets), max_timestamp."""
-    pos = log.groupBy("topic", "partition", "offset").agg(F.max("timestamp").alias("ts"))
-    return pos.groupBy("topic", "partition").agg(
-        F.max("offset").alias("max_offset"),
-        (F.max("offset") + 1).alias("next_offset"),
-        F.count(F.lit(1)).alias("n_records"),
+    buckets = log.groupBy("topic", "partition", offset_bucket()).agg(
+        offsets_seen(), F.max("offset").alias("last"), F.max("timestamp").alias("ts"))
+    return buckets.groupBy("topic", "partition").agg(
+        F.max("last").alias("max_offset"),
+        (F.max("last") + 1).alias("next_offset"),
+        n_seen().alias("n_records"),
         F.max("ts").alias("max_timestamp"),
     )
 
@@ -121,15 +137,17 @@ def consumer_lag(log: DataFrame, commits: DataFrame) -> DataFrame:
     pending counts distinct offsets at or above it; oldest_pending_ts is the earliest broker
     timestamp among them.
     """
-    pos = distinct_positions(log)
     saved = bounded_broadcast(start_offsets(commits).withColumnRenamed("start_offset", "_start"))
-    j = pos.join(saved, ["topic", "partition"], "left")
+    j = log.select("topic", "partition", "offset", "timestamp").join(saved, ["topic", "partition"], "left")
     pending = F.col("_start").isNull() | (F.col("offset") >= F.col("_start"))
-    return j.groupBy("topic", "partition").agg(
-        F.first("_start").alias("start_offset"),
-        (F.max("offset") + 1).alias("end_offset"),
-        F.count(F.when(pending, 1)).alias("pending"),
-        F.min(F.when(pending, F.col("timestamp"))).alias("oldest_pending_ts"),
+    buckets = j.groupBy("topic", "partition", offset_bucket()).agg(
+        offsets_seen(pending), F.max("_start").alias("_start"), F.max("offset").alias("last"),
+        F.min(F.when(pending, F.col("timestamp"))).alias("ts"))
+    return buckets.groupBy("topic", "partition").agg(
+        F.max("_start").alias("start_offset"),
+        (F.max("last") + 1).alias("end_offset"),
+        n_seen().alias("pending"),
+        F.min("ts").alias("oldest_pending_ts"),
     )
 
 

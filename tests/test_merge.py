@@ -85,7 +85,7 @@ def test_shuffle_and_broadcast_merges_agree(spark):
     target = _target(spark)
     changes = spark.createDataFrame([(1, False, False, "x"), (3, True, False, None), (6, False, True, "g"),
                                      (7, False, False, "h")], "id bigint, _delete boolean, _fresh boolean, name string")
-    small = apply_changes(target, changes, ["id"], broadcast_rows=4)
+    small = apply_changes(target, changes, ["id"], broadcast_rows=4, broadcast_bytes=1000)
     big = apply_changes(target, changes, ["id"], broadcast_rows=None)
     assert _as_set(small) == _as_set(big)
     assert sorted((r.id, r.name, r.note) for r in small.where("id is not null").collect()) == [

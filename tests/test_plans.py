@@ -36,3 +36,20 @@ def test_row_order_does_not_matter(spark, odd, tmp_folder):
     a = rp.replicate_table(spark, log, declared, snapshot(spark, odd), VersionedTable(spark, f"{tmp_folder}/a"))
     b = rp.replicate_table(spark, shuffled, declared, snapshot(spark, odd), VersionedTable(spark, f"{tmp_folder}/b"))
     assert_same(rows_of_spark(spark.read.parquet(a.path)), rows_of_spark(spark.read.parquet(b.path)))
+
+
+@pytest.mark.parametrize("job", [
+    log_jobs.high_water_marks_job, log_jobs.consumer_lag_job, log_jobs.approx_distinct_keys_job, log_jobs.late_arrivals_job,
+    typing_jobs.schema_drift_report_job, typing_jobs.temporal_decode_audit_job,
+], ids=lambda j: j.__name__)
+def test_no_image_is_shuffled(spark, sf0001, job):
+    def shuffled_columns(plan):
+        if plan.nodeName() == "Exchange":
+            yield from (plan.output().apply(i).name() for i in range(plan.output().size()))
+        for i in range(plan.children().size()):
+            yield from shuffled_columns(plan.children().apply(i))
+
+    plan = job(spark, sf0001)._jdf.queryExecution().sparkPlan()
+    planned = spark._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(spark._jsparkSession, plan)
+    names = set(shuffled_columns(planned.inputPlan() if planned.nodeName() == "AdaptiveSparkPlan" else planned))
+    assert names and not names & {"key", "value", "env", "before", "after"}
