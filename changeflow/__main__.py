@@ -13,12 +13,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .jobs import ddl_jobs, log_jobs, replication_jobs, stream_jobs, typing_jobs
+from .jobs import ddl_jobs, log_jobs, replication_jobs, review_jobs, stream_jobs, typing_jobs
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (ddl_jobs, log_jobs, replication_jobs, stream_jobs, typing_jobs):
+    for module in (ddl_jobs, log_jobs, replication_jobs, review_jobs, stream_jobs, typing_jobs):
         for name in dir(module):
             if name.endswith("_job") and callable(getattr(module, name)):
                 jobs[name[: -len("_job")]] = getattr(module, name)

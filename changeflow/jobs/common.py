@@ -32,5 +32,10 @@ def declared_columns(spark: SparkSession, folder: str, table: str) -> list:
     return catalog(spark, folder).where(F.col("table_name") == table).collect()
 
 
+def current_columns(spark: SparkSession, folder: str, table: str) -> list:
+    """One table's columns with those that ALTER added (a handful of rows)."""
+    return ddl.current_columns(ddl.extract_ddl(history(spark, folder)), DATABASE, table).collect()
+
+
 def snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shipment_snapshot")

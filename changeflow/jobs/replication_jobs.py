@@ -17,7 +17,7 @@ from ..session import new_work_dir
 from ..sinks import fs
 from ..sinks.json_staging import read_staged_json, stage_json
 from ..sinks.tables import VersionedTable
-from .common import change_log, declared_columns, snapshot, table_log
+from .common import change_log, current_columns, declared_columns, snapshot, table_log
 from .config import SHIPMENTS, topic_of
 
 KEYS = ["id"]
@@ -29,7 +29,7 @@ def _shipments_run(spark: SparkSession, folder: str, log: DataFrame, target: Dat
     store = VersionedTable(spark, f"{work}/{SHIPMENTS}")
     # The DDL catalog and the change set are independent jobs: build the catalog alongside.
     with ThreadPoolExecutor(max_workers=1) as pool:
-        declared = pool.submit(declared_columns, spark, folder, SHIPMENTS)
+        declared = pool.submit(current_columns, spark, folder, SHIPMENTS)
         result = rp.replicate_table(spark, log, declared, target, store, KEYS,
                                     add_new_columns=add_new_columns, quarantine_store=f"{work}/quarantine")
     return spark.read.parquet(result.path)

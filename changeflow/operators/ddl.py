@@ -269,6 +269,9 @@ _PLACE_AFTER = rf"(?i)\bAFTER\s++({IDENT})\s*$"
 _PLACE_FIRST = r"(?i)\bFIRST\s*$"
 
 
+TYPE_PARTS = r"^(\w+)\s*(?:\((.*)\))?"
+
+
 def _nonempty(c: Column) -> Column:
     return F.when(c != "", c)
 
@@ -341,6 +344,29 @@ def _alter_actions(events: DataFrame) -> DataFrame:
     return alter_rows.unionByName(rename_rows, allowMissingColumns=True)
 
 
+def current_columns(events: DataFrame, db: str, table: str) -> DataFrame:
+    """One table's columns: those of its last CREATE TABLE, then those that ALTER TABLE added later and did not drop.
+
+    Much cheaper than ``evolve_catalog``, which also follows columns through RENAME and LIKE.
+    """
+    of_table = (F.col("db") == db) & (F.col("table_name") == table)
+    events = events.where(F.col("ddl").contains(table))
+    created = latest_definitions(create_table_events(events).where(of_table))
+    last = _alter_actions(events).where(of_table & F.col("action").isin("add_column", "drop_column")) \
+        .groupBy(F.col("name").alias("column_name")).agg(F.max(F.struct("offset", "stmt_pos", "action_pos", "action", "new_type")).alias("a"))
+    args = F.regexp_extract("a.new_type", TYPE_PARTS, 2)
+    added = last.where(F.col("a.action") == "add_column").select(
+        F.col("a.offset").alias("offset"), F.lit(db).alias("db"), F.lit(table).alias("table_name"),
+        F.lit(None).cast("int").alias("ordinal"), "column_name", F.regexp_extract("a.new_type", TYPE_PARTS, 1).alias("base_type"),
+        F.when(args != "", args).alias("type_args"), F.col("a.new_type").endswith("unsigned").alias("is_unsigned"),
+        F.lit(False).alias("not_null"))
+    known = created.groupBy().agg(F.max("offset").alias("_at"), F.max("ordinal").alias("_last"), F.collect_set("column_name").alias("_names"))
+    # One table's column list is short, so numbering what was added to it in one window is bounded.
+    place = F.col("_last") + F.row_number().over(Window.partitionBy("table_name").orderBy("offset", "column_name"))
+    later = added.join(F.broadcast(known), (F.col("offset") >= F.col("_at")) & ~F.array_contains("_names", F.col("column_name")))
+    return created.unionByName(later.withColumn("ordinal", place.cast("int")).select(created.columns))
+
+
 def alter_table_events(events: DataFrame) -> DataFrame:
     """Every action of ALTER TABLE and RENAME TABLE statements, reported without applying it."""
     return _alter_actions(events).select("offset", "stmt_pos", "action_pos", "table_name", "action", "name",

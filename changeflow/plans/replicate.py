@@ -131,6 +131,12 @@ def empty_target(spark: SparkSession, rules: list[ColumnRule], keys: list[str])
     return spark.createDataFrame([], cols)
 
 
+def with_declared_columns(target: DataFrame, declared: list[ColumnRule]) -> DataFrame:
+    """``target`` with the declared columns that it lacks, so that they exist whether or not a batch carries them."""
+    known = {c.lower() for c in target.columns}
+    return target.withColumns({r.name: F.lit(None).cast(r.data_type) for r in declared if r.name.lower() not in known})
+
+
 def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None, declared_catalog_rows: list,
                   target: DataFrame | None, store: VersionedTable, keys: list[str],
                   add_new_columns: bool = True) -> TableResult:
@@ -139,6 +145,8 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
     ``n_changes`` (the change set's row count) is taken from the schema aggregation when not given.
     """
     declared = declared_rules(declared_catalog_rows)
+    if target is not None and add_new_columns:
+        target = with_declared_columns(target, declared)
     tcols = [(f.name, f.dataType.simpleString()) for f in target.schema.fields] if target is not None else None
     observed, n_rows, n_bytes = observed_schema_count_bytes(
         winners.select(F.when(~F.col("_delete"), F.col("after")).alias("after")))
