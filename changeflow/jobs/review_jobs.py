@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.decode import ColumnRule
-from ..functions.envelope import changes
-from ..operators import audit, history, topics
+from ..functions.envelope import changes, member
+from ..operators import audit, ddl, history, topics
 from ..operators import quarantine as qr
 from ..operators import triage as tr
 from ..operators.changes import keyed_changes
+from ..operators.references import comparable, orphaned_rows
 from ..operators.typing import declared_rules, decode_image, table_rules
-from ..plans.replicate import materialize
+from ..plans.replicate import latest_changes, materialize
 from ..session import new_work_dir
 from .common import change_log, current_columns, snapshot, table_log
+from .common import history as ddl_history
 from .config import DATABASE, KEY_COLUMNS, SERVER, SHIPMENTS
+from .replication_jobs import replicate_shipments_job
 
 
 def _shipment_rules(spark: SparkSession, folder: str) -> list[ColumnRule]:
@@ -47,3 +50,37 @@ def audit_target_job(spark: SparkSession, folder: str) -> DataFrame:
     rules = table_rules(declared, [], [(f.name, f.dataType.simpleString()) for f in target.schema.fields if f.name in shared])
     expected = audit.rows_before_log(keyed_changes(table_log(spark, folder, SHIPMENTS)))
     return audit.audit_target(target, expected, rules)
+
+
+def orphaned_references_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that after replication refer to a row that does not exist, since each table is replicated on its own."""
+    log = topics.scan_changelog(change_log(spark, folder), SERVER, DATABASE).withColumn("table_name", topics.table_of("topic"))
+    active = [r["table_name"] for r in log.select("table_name").distinct().collect()]
+    declared = ddl.foreign_keys(ddl.create_table_events(ddl.extract_ddl(ddl_history(spark, folder))))
+    # One row for each foreign key between tables that have records: schema metadata.
+    references = declared.where((F.col("db") == DATABASE) & (F.col("parent_db") == DATABASE) & F.col("table_name").isin(active)
+                                & F.col("parent_table").isin(active)).collect()
+    empty = "child_table string, ordinal int, child_id bigint, parent_table string, child_columns array<string>, missing_key array<string>"
+    if not references:
+        return spark.createDataFrame([], empty)
+    used = {t for r in references for t in (r["table_name"], r["parent_table"])}
+    others = keyed_changes(log.where(F.col("table_name").isin(*(used - {SHIPMENTS}))))
+    images = materialize(latest_changes(others, ["table_name", "id"]).where(~F.col("_delete")).select("table_name", "id", "after"))
+    shipments = replicate_shipments_job(spark, folder) if SHIPMENTS in used else None
+
+    def rows(table: str, columns: list[str], of: str, ordinal: int) -> DataFrame:
+        name = [F.lit(of).alias("child_table"), F.lit(ordinal).alias("ordinal"), F.col("id").alias("child_id")]
+        if table == SHIPMENTS:
+            return shipments.select(*name, F.array(*[comparable(F.col(c).cast("string"), F.typeof(c) != "string") for c in columns]).alias("key"))
+        return images.where(F.col("table_name") == table).select(
+            *name, F.array(*[comparable(member("after", c, "string"), F.schema_of_variant(member("after", c)) != "STRING") for c in columns]).alias("key"))
+
+    found = None
+    for r in references:
+        of = (r["table_name"], r["ordinal"])
+        orphans = orphaned_rows(rows(r["table_name"], r["columns"], *of), rows(r["parent_table"], r["parent_columns"], *of),
+                                ["child_table", "ordinal"])
+        part = orphans.select("child_table", "ordinal", "child_id", F.lit(r["parent_table"]).alias("parent_table"),
+                              F.array(*[F.lit(c) for c in r["columns"]]).alias("child_columns"), F.col("key").alias("missing_key"))
+        found = part if found is None else found.unionByName(part)
+    return found

@@ -203,6 +203,7 @@ _CONSTRAINT_NAME = rf"(?i)^CONSTRAINT\s++(?!(?:PRIMARY|UNIQUE|FOREIGN|CHECK)\b)(
 _CONSTRAINT_PREFIX = rf"(?i)^CONSTRAINT(?:\s++(?!(?:PRIMARY|UNIQUE|FOREIGN|CHECK)\b){IDENT})?\s*+"
 _UNIQUE_NAME = rf"(?i)^UNIQUE(?:\s++(?:KEY|INDEX))?\s++(?!(?:KEY|INDEX|USING)\b)({IDENT})\s*+\("
 _FOREIGN_NAME = rf"(?i)^FOREIGN\s++KEY\s++({IDENT})\s*+\("
+_REFERENCES = rf"(?i)\bREFERENCES\s++({IDENT}(?:\s*+\.\s*+{IDENT})?)\s*+({PAREN})"
 _FIRST_GROUP = rf"^[^(]*+({PAREN})"
 
 
@@ -216,6 +217,18 @@ def _column_list(group: Column) -> Column:
 
 def constraint_catalog(create_events: DataFrame) -> DataFrame:
     """Constraints of each table's latest CREATE TABLE, in text order."""
+    return _constraints(create_events).drop("item")
+
+
+def foreign_keys(create_events: DataFrame) -> DataFrame:
+    """FOREIGN KEY constraints with the table and columns that they refer to."""
+    parent = F.regexp_extract("item", _REFERENCES, 1)
+    return _constraints(create_events).where(F.col("kind") == "foreign").select(
+        "db", "table_name", "ordinal", "columns", F.coalesce(_db_part(parent), F.col("db")).alias("parent_db"),
+        _last_part(parent).alias("parent_table"), _column_list(F.regexp_extract("item", _REFERENCES, 2)).alias("parent_columns"))
+
+
+def _constraints(create_events: DataFrame) -> DataFrame:
     latest = latest_create_events(create_events)
     items = latest.select("db", "table_name",
                           F.posexplode(F.filter(_items(F.col("body")), lambda x: F.length(x) > 0)).alias("pos", "item"))
@@ -241,13 +254,13 @@ def constraint_catalog(create_events: DataFrame) -> DataFrame:
             .otherwise(given))
     columns = (F.when(is_column, F.array(column))
                .when(kind.isin("primary", "unique", "foreign"), _column_list(F.regexp_extract(rest, _FIRST_GROUP, 1))))
-    found = items.select("db", "table_name", "pos", kind.alias("kind"), name.alias("name"),
+    found = items.select("db", "table_name", "pos", "item", kind.alias("kind"), name.alias("name"),
                          columns.alias("columns")).where(F.col("kind").isNotNull())
     # Ordinal among the table's constraints: rank the item positions within the table.
     # The number of items per CREATE TABLE is small and bounded by the statement text.
     w = Window.partitionBy("db", "table_name").orderBy("pos", "kind")
     return found.select("db", "table_name", F.row_number().over(w).cast("int").alias("ordinal"),
-                        "kind", "name", "columns")
+                        "kind", "name", "columns", "item")
 
 
 # ---------------------------------------------------------------------------

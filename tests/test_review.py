@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from changeflow.functions.decode import ColumnRule
 from changeflow.functions.envelope import changes
 from changeflow.jobs import common, replication_jobs, review_jobs
-from changeflow.operators import audit, history, triage
+from changeflow.operators import audit, ddl, history, triage
 from changeflow.operators import quarantine as qr
-from changeflow.operators.changes import keyed_changes
+from changeflow.operators.changes import keyed_changes, latest_per_key
+from changeflow.operators.references import comparable, orphaned_rows
 from changeflow.oracles import ORACLE_SQL
 
 from .builders import change_log, envelope
@@ -94,3 +95,28 @@ def test_audit_tells_missing_unexpected_and_different_rows(spark):
 def test_added_columns_are_there_when_no_record_carries_them(spark, sf0001):
     assert dict(replication_jobs.replay_offset_range_job(spark, sf0001).dtypes)["priority"] == "bigint"
     assert common.current_columns(spark, sf0001, "shipments")[-1]["column_name"] == "priority"
+
+
+def test_orphans_equal_brute_force(spark, odd):
+    found = {(r["child_table"], r["child_id"], *r["missing_key"]) for r in review_jobs.orphaned_references_job(spark, odd).collect()}
+    bids = keyed_changes(common.table_log(spark, odd, "bids"))
+    latest = latest_per_key(bids).where("not is_delete").select("id", "partition", "offset")
+    bids = latest.join(bids.drop("id"), ["partition", "offset"]).selectExpr("id", "try_variant_get(after, '$.shipment_id', 'bigint') as s").collect()
+    known = {r["id"] for r in replication_jobs.replicate_shipments_job(spark, odd).select("id").collect()}
+    assert found == {("bids", b["id"], str(b["s"])) for b in bids if b["s"] is not None and b["s"] not in known}
+
+
+def test_keys_with_nulls_are_no_orphans_and_numbers_compare_by_value(spark):
+    kids = spark.createDataFrame([("t", 1, ["1", "a"]), ("t", 2, ["1", None]), ("t", 3, ["1", "b"]), ("u", 4, ["1", "a"])],
+                                 "of string, id long, key array<string>")
+    parents = spark.createDataFrame([("t", ["1", "a"]), ("t", ["1", "a"]), ("t", ["1", None])], "of string, key array<string>")
+    assert sorted(r["id"] for r in orphaned_rows(kids, parents, ["of"]).collect()) == [3, 4]
+    texts = spark.createDataFrame([("5.00", True), ("5.50", True), ("50", True), ("5.00", False)], "t string, n boolean")
+    assert [r[0] for r in texts.select(comparable(F.col("t"), F.col("n"))).collect()] == ["5", "5.5", "50", "5.00"]
+
+
+def test_foreign_keys_name_what_they_refer_to(spark):
+    text = "CREATE TABLE c (a int, b int, CONSTRAINT `f` FOREIGN KEY (`a`, b) REFERENCES `other`.`p` (`x`, y) ON DELETE CASCADE)"
+    events = spark.sql("select 1L as offset, 'd' as db, timestamp'2026-09-01' as timestamp").withColumn("ddl", F.lit(text))
+    row = ddl.foreign_keys(ddl.create_table_events(events)).first()
+    assert (row["columns"], row["parent_db"], row["parent_table"], row["parent_columns"]) == (["a", "b"], "other", "p", ["x", "y"])
