@@ -3,12 +3,15 @@
 A logistic regression on hashed word n-grams tells the licence families apart.  It learns from the templates below, from shorter parts of
 them, and from made-up notices of other licences, which form the class ``unknown``.  A family counts only if its probability is above a
 threshold that was calibrated on held-out parts, and if the paragraph holds enough of one of its templates; else the notice is ``unknown``.
+Notices are often wrapped, so lines are joined wherever a known wording goes on across the line break.
 
 Everything here runs as DataFrame operations and Spark's own learning library.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -23,25 +26,40 @@ TEMPLATES = {
             "to deal in the Software without restriction"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0", "Released under the Apache 2.0 license.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
-    "GPL": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later", "Released under the GPL v3 license.",
+    "GPL": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-or-later", "Released under the GPL v3 license.", "GPL v3",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
             "the Free Software Foundation"],
     "LGPL": ["Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only", "Released under the LGPL license."],
     "BSD": ["Released under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause", "Use of this source code is governed by a BSD-style license.",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "MPL": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0": ["Dedicated to the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal."],
+    "CC-BY": ["CC BY", "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "CC-BY-SA": ["CC BY-SA", "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-NC": ["CC BY-NC", "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC0": ["CC0 1.0", "Dedicated to the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright under CC0 1.0 Universal."],
 }
 #: Made-up notices of no known family; {} stands for a made-up name.
 OTHER_NOTICES = ["Licensed under the {} License.", "Released under the {} license, version 2.", "This work is licensed under the {} Public License.",
                  "Copyright {}. All rights reserved.", "No license is granted to {} this work.", "Use is subject to the {} license terms.",
                  "Provided by {} without warranty of any kind."]
 MADE_UP_NAMES = "Acme Borealis Corvid Dunmore Estuary Fathom Gantry Hollow Inkwell Juniper".split()
+#: How the longer notices go on; only used to join wrapped lines.
+LONGER_WORDINGS = [
+    'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal '
+    "in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+    "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, '
+    "FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+    "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+    "any later version.",
+    "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES "
+    "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the License.",
+]
 #: A notice holds one of these; paragraphs without them are not looked at further.
-CUES = r"(?i)licen[sc]e|copyright|spdx|public domain|warranty|redistribut|free of charge|creative commons"
+CUES = (r"(?i)licen[sc]e|copyright|spdx|public\s+domain|warrant(?:y|ies)|redistribut|free\s+of\s+charge|creative\s+commons|all\s+rights\s+reserved"
+        r"|\bcc[ -]by\b|\bcc0\b|\b[al]?gpl")
+WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"
 FEATURES = 1 << 14
 #: The share of a template's word pairs that a paragraph has to hold.
 TEMPLATE_SHARE = 0.6
@@ -50,7 +68,7 @@ LOST = 0.05
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.\p{N}+)*"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
 def _pairs(words: Column, size: int = 2) -> Column:
@@ -58,6 +76,37 @@ def _pairs(words: Column, size: int = 2) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, F.lit(size)), " ")))
 
 
+def _known_breaks() -> list[str]:
+    """Neighbouring words of all wordings, as ``_paragraphs`` sees them on both sides of a line break."""
+    breaks = set()
+    for text in [*(t for texts in TEMPLATES.values() for t in texts), *OTHER_NOTICES, *LONGER_WORDINGS]:
+        for before, after in zip(text.split(), text.split()[1:]):
+            last, first = (re.findall(r"\w+(?:\.\d+)*", part) for part in (before, after))
+            if last and first:
+                end = "." if re.search(r"[.!?]\W*$", before) else ""
+                breaks |= {f"{last[-1].lower()}{end} {word}" for word in (first[0], first[0].upper())}
+    return sorted(breaks)
+
+
+def _paragraphs(text: Column) -> Column:
+    """(place, paragraph) of each line, or of several that one wording runs through; ``place`` is that of the first line, from 0."""
+    lines = F.split(text, r"\r?\n")
+
+    def goes_on(line: Column, following: Column) -> Column:
+        tail = F.substring(line, -80, 80)
+        last = F.lower(F.regexp_extract(tail, rf"({WORD})[^\p{{L}}\p{{N}}]*$", 1))
+        end = F.when(tail.rlike(r"[.!?][^\p{L}\p{N}]*$"), ".").otherwise("")
+        return F.concat(last, end, F.lit(" "), F.regexp_extract(following, rf"^[^\p{{L}}\p{{N}}]*({WORD})", 1)).isin(_known_breaks())
+
+    def cut(lines: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: (i == 0) | ~goes_on(F.get(lines, i - 1), F.get(lines, i)))
+        return F.transform(F.array(starts), lambda s: F.transform(s, lambda start, i: F.struct(
+            start.alias("place"),
+            F.array_join(F.slice(lines, start + 1, F.coalesce(F.get(s, i + 1), F.size(lines)) - start), "\n").alias("paragraph"))))[0]
+
+    return F.transform(F.array(lines), cut)[0]
+
+
 def _with_features(df: DataFrame) -> DataFrame:
     df = df.withColumn("words", _words(F.col("paragraph")))
     grams = F.concat("words", _pairs(F.col("words")), _pairs(F.col("words"), 3))
@@ -93,14 +142,14 @@ def train_licences(spark: SparkSession) -> tuple[LogisticRegressionModel, float]
 def find_licences(docs: DataFrame) -> DataFrame:
     """The licence notices in documents (doc_id, text), one row for each paragraph that is one.
 
-    Returns doc_id, paragraph (from 0), notice, licence (a family or ``unknown``), probability and similarity (the share
+    Returns doc_id, paragraph (the place of its first line, from 0), notice, licence (a family or ``unknown``), probability and similarity (the share
     of the closest template that the notice holds).
 
-    Paragraphs are lines.  Null and empty texts have none.  Repeated rows repeat their notices, a null doc_id stays null, and further columns are ignored.
+    Paragraphs are lines, or several lines if a known wording runs through them.  Null and empty texts have none.  Repeated rows repeat their notices, a null doc_id stays null, and further columns are ignored.
     """
     spark = docs.sparkSession
     model, threshold = train_licences(spark)
-    hits = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("place", "paragraph"))
+    hits = docs.where(F.col("text").rlike(CUES)).select("doc_id", F.inline(_paragraphs(F.col("text"))))
     scored = model.transform(_with_features(hits.where(F.col("paragraph").rlike(CUES))))
     families = F.array(*[F.lit(f) for f in [UNKNOWN, *TEMPLATES]])
     templates = spark.createDataFrame([(f, t) for f, texts in TEMPLATES.items() for t in texts], "family string, template string")

@@ -19,3 +19,33 @@ def test_families_and_odd_rows(spark):
     assert sorted(r["paragraph"] for r in got if r["doc_id"] == 1) == list(range(1, 14, 2))
     assert [r["licence"] for r in got if r["doc_id"] is None] == ["MIT"] and len(got) == 8
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software""",
+    "GPL": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.""",
+}
+
+
+def test_wrapped_notices_are_one_paragraph(spark):
+    text = "\n".join(f"An ordinary line.\n{notice}\nThe next line." for notice in WRAPPED.values())
+    got = find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("paragraph").collect()
+    assert [(r["licence"], r["notice"]) for r in got] == list(WRAPPED.items())
+    assert [r["paragraph"] for r in got] == [1, 8, 13, 18]
+
+
+def test_short_notices(spark):
+    notices = {"All rights reserved.": "unknown", "Photo: CC BY 4.0": "CC-BY", "Text: CC BY-SA": "CC-BY-SA", "Data: CC0 1.0": "CC0", "Code: GPL v3": "GPL", "GPL": "unknown"}
+    got = find_licences(spark.createDataFrame([(1, "\n".join(notices))], "doc_id long, text string")).collect()
+    assert {r["notice"]: r["licence"] for r in got} == notices
