@@ -3,7 +3,7 @@
 Each table cuts space along ``DIRECTIONS`` random lines into cells of width ``width``.  A row lies in one cell
 per table.  A query visits its own cell and then those around it, in the order in which they are expected
 to hold near rows: first across the boundaries that are closest to it.  What the visited cells of all tables hold is ranked by exact
-distance.  Rows with equal vectors are hashed and compared as one.
+distance.  Rows with equal vectors are hashed and compared as one.  Queries that met too few rows are compared with all.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ DIRECTIONS = 4
 VISITS = 40
 #: Rows and queries of one cell that one task compares; fuller cells are dealt to several.
 CELL_ROWS, CELL_QUERIES = 8192, 2048
+#: A cell's width as a share of the median distance between vectors, which is measured on so many.
+WIDTH_SHARE, MEASURED = 0.7, 1000
 
 
 def visiting_order(directions: int, visits: int) -> list[tuple[int, ...]]:
@@ -111,17 +113,24 @@ def _nearest(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
+def cell_width(vectors: np.ndarray) -> float:
+    """The width of cells that suits the distances between these vectors."""
+    squares = (vectors ** 2).sum(1)
+    distances = np.sqrt(np.maximum(squares[:, None] + squares - 2 * vectors @ vectors.T, 0))[np.triu_indices(len(vectors), 1)]
+    median = float(np.median(distances)) if len(distances) else 0.0
+    return WIDTH_SHARE * median if 0 < median < float("inf") else 1.0
+
+
 def _as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = [np.asarray(v, np.float64).tobytes() for v in batch.column("vector").to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column("vec_id"), pa.array(vectors, pa.binary())], ["vec_id", "vector"])
 
 
-def nearest_neighbours(rows: DataFrame, is_query: Column, most: int = 10, width: float = 1.0) -> DataFrame:
-    """For each row (vec_id, embedding) that ``is_query`` picks, the ``most`` nearest other rows found by Euclidean distance.
+def nearest_neighbours(rows: DataFrame, is_query: Column, most: int = 10) -> DataFrame:
+    """For each row (vec_id, embedding) that ``is_query`` picks, the ``most`` nearest other rows found by Euclidean distance, or all if there are fewer.
 
     Returns query_id, rank (from 1), vec_id and score, the exact distance in double precision; ties go to the smaller vec_id.
-    ``width`` is the width of a cell and should be near the distance at which neighbours are expected.
 
     Null, zero and non-finite vectors, and those of another size than most, take no part, and neither do rows without a vec_id.  A repeated row counts
     once.  An empty table gives no rows.  Further columns are ignored.
@@ -142,7 +151,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, most: int = 10, width:
     asked = valid.where("asked").select(F.col("vec_id").alias("query_id")).distinct()
     asked = scratch.store(coded.join(asked, F.col("vec_id") == F.col("query_id")).join(classes.select("vector", "id"), "vector").select("query_id", "id"))
 
-    tables = Tables(sizes["size"], width)
+    measured = classes.orderBy(F.xxhash64("id"), "id").select("vector").limit(MEASURED).collect()
+    tables = Tables(sizes["size"], cell_width(np.array([np.frombuffer(row["vector"], np.float64) for row in measured])))
     schema = "table int, cell long, id long, vector binary"
     placed = classes.select("id", "vector").mapInArrow(_place(tables, False), schema)
     visits = classes.join(asked.select("id").distinct(), "id", "left_semi").select("id", "vector").mapInArrow(_place(tables, True), schema)
@@ -150,18 +160,31 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, most: int = 10, width:
     cell = ["table", "cell"]
     dealt = (placed.groupBy(cell).agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("row_blocks"))
              .join(visits.groupBy(cell).agg(F.ceil(F.count("*") / CELL_QUERIES).cast("int").alias("query_blocks")), cell))
+    keys = [*cell, "row_block", "query_block"]
 
     def blocks(side: DataFrame, own: str, other: str, names: tuple[str, str]) -> DataFrame:
-        return (side.join(dealt, cell).withColumn(names[0], F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
-                .withColumn(names[1], F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select(*cell, "row_block", "query_block", "id", "vector"))
+        return (side.withColumn(names[0], F.pmod(F.xxhash64("id"), F.col(own)).cast("int"))
+                .withColumn(names[1], F.explode(F.sequence(F.lit(0), F.col(other) - 1))).select(*keys, "id", "vector"))
+
+    def compared(queries: DataFrame, held: DataFrame) -> DataFrame:
+        return (blocks(queries, "query_blocks", "row_blocks", ("query_block", "row_block")).groupBy(keys)
+                .cogroup(blocks(held, "row_blocks", "query_blocks", ("row_block", "query_block")).groupBy(keys))
+                .applyInArrow(_nearest(most + 1), "query long, near long, distance double"))
 
-    keys = [*cell, "row_block", "query_block"]
-    found = (blocks(visits, "query_blocks", "row_blocks", ("query_block", "row_block")).groupBy(keys)
-             .cogroup(blocks(placed, "row_blocks", "query_blocks", ("row_block", "query_block")).groupBy(keys))
-             .applyInArrow(_nearest(most + 1), "query long, near long, distance double"))
     by_distance = Window.partitionBy("query").orderBy("distance", "near")
-    best = (found.groupBy("query", "near").agg(F.min("distance").alias("distance"))
-            .withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= most + 1))
+
+    def closest(found: DataFrame) -> DataFrame:
+        return (found.groupBy("query", "near").agg(F.min("distance").alias("distance"))
+                .withColumn("place", F.row_number().over(by_distance)).where(F.col("place") <= most + 1).drop("place"))
+
+    best = scratch.store(closest(compared(visits.join(dealt, cell), placed.join(dealt, cell))))
+    copies = classes.select(F.col("id").alias("near"), F.size("ids").alias("copies"))
+    enough = best.join(copies, "near").groupBy("query").agg(F.sum("copies").alias("met")).where(F.col("met") >= min(most + 1, coded.count()))
+    short = scratch.store(asked.select("id").distinct().join(enough, F.col("id") == F.col("query"), "left_anti").join(classes.select("id", "vector"), "id"))
+    n_short = short.count()
+    if n_short:
+        whole = {"table": F.lit(0), "cell": F.lit(0), "row_blocks": F.lit(-(-classes.count() // CELL_ROWS)), "query_blocks": F.lit(-(-n_short // CELL_QUERIES))}
+        best = closest(best.union(compared(short.withColumns(whole), classes.withColumns(whole))))
     best = best.join(classes.select(F.col("id").alias("near"), "ids"), "near").select("query", "distance", F.explode("ids").alias("vec_id"))
     ranked = Window.partitionBy("query_id").orderBy("distance", "vec_id")
     return scratch.result(asked.join(best, F.col("id") == F.col("query")).where("vec_id <> query_id")

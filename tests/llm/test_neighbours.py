@@ -41,6 +41,22 @@ def test_few_rows_and_none(spark):
     assert nearest_neighbours(docs.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_small_tables_outliers_and_any_length_get_all_neighbours(spark):
+    rng = np.random.default_rng(8)
+    unit = rng.normal(size=(8, 16))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    long = rng.normal(size=(600, 16)) * 10
+    long[0] = 5000
+    for vectors, most in ((unit, 7), (long, 10)):
+        ids = list(range(len(vectors)))
+        docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = {}
+        for r in nearest_neighbours(docs, F.col("vec_id") % 4 == 0).orderBy("query_id", "rank").collect():
+            got.setdefault(r["query_id"], []).append(r["vec_id"])
+        assert set(got) == set(ids[::4]) and {len(found) for found in got.values()} == {most}
+        assert got[0] == [i for i, _ in exact(ids, vectors, 0, most)]
+
+
 def test_visits_start_at_home_and_never_repeat():
     order = visiting_order(4, 40)
     assert order[:2] == [(), (0,)] and len(set(order)) == 40
