@@ -23,8 +23,14 @@ PATTERNS = {
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\d(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
     "id_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?!-?\d)",
 }
+#: Cards in one piece or in the usual groups.  What may follow four groups of four is a fifth group or a number of its own; ``_card_place`` decides.
+CARD = (r"\d{13,19}(?!-?\d)|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3,4}(?![ .-]?\d)|(?!-?\d))|\d{4}[ -]\d{6}[ -]\d{4,5}(?!-?\d)")
+#: Cards in other groups, none of which begins another match.
+GROUPED = rf"\d(?:(?:[ -](?!{'|'.join([*PATTERNS.values(), CARD])}))?\d){{12,18}}(?!-?\d)"
+PATTERNS["card"] = rf"(?<![\d-])(?:{CARD}|{GROUPED})"
+#: No other match looks like this.
+LONG_NUMBER = r"^[\d -]{13,}$"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every match holds one of these, and they are much cheaper to look for.
 HINT = "[0-9@=:]|AKIA"
@@ -80,6 +86,23 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
+def _card_place(digits: Column, value: Column, valid_cards: bool) -> Column:
+    """(start, length) of the valid card number within the digits of a match; if there is none, null or all digits."""
+    def valid(place: Column) -> Column:
+        number = F.substring(digits, place["start"], place["length"])
+        return (_check_sum(F.substring(number, F.lit(1), place["length"] - 1)) + F.substring(number, -1, 1).cast("int")) % 10 == 0
+
+    def places(*pairs: tuple[int, Column]) -> Column:
+        return F.array(*[F.struct(F.lit(start).alias("start"), length.cast("int").alias("length")) for start, length in pairs])
+
+    length = F.length(digits)
+    tried = (F.when(value.rlike(r"^(?:\d{4}[ -]){4}\d{3}$"), places((1, F.lit(16)), (1, length)))
+             .when(value.rlike(r"^(?:\d{4}[ -]){4}\d{4}$"), places((1, F.lit(16)), (5, F.lit(16))))
+             .otherwise(places((1, length))))
+    found = F.get(F.filter(tried, valid), F.lit(0))
+    return found if valid_cards else F.coalesce(found, places((1, length))[0])
+
+
 def _card(digits: Column, key: str, undo: bool) -> Column:
     """All digits but the last are permuted; the last follows, so a valid number stays valid."""
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
@@ -87,6 +110,18 @@ def _card(digits: Column, key: str, undo: bool) -> Column:
         new, F.pmod(F.substring(digits, -1, 1).cast("int") + _check_sum(body) - _check_sum(new), F.lit(10)).cast("string")))[0]
 
 
+def _hidden_card(value: Column, key: str, undo: bool, valid_cards: bool) -> Column:
+    """``value`` with the card number in it permuted, or as it is if it holds none."""
+    digits = _digits(value)
+
+    def hide(place: Column) -> Column:
+        end = place["start"] + place["length"]
+        new = F.concat(F.substring(digits, F.lit(1), place["start"] - 1), _card(F.substring(digits, place["start"], place["length"]), key, undo),
+                       F.substring(digits, end, F.length(digits)))
+        return F.when(place.isNotNull(), _with_digits(value, new)).otherwise(value)
+    return F.transform(F.array(_card_place(digits, value, valid_cards)), hide)[0]
+
+
 def _with_digits(text: Column, digits: Column) -> Column:
     """``text`` with its digits replaced in order; everything else stays where it is."""
     def pick(char: Column, i: Column) -> Column:
@@ -99,7 +134,7 @@ def _name(text: Column, key: str, length: Column) -> Column:
     return F.substring(F.repeat(digest, F.ceil(length / 64).cast("int")), F.lit(1), length)
 
 
-def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
+def pseudonym(value: Column, key: str, undo: bool = False, valid_cards: bool = False) -> Column:
     """The pseudonym of one match of ``PATTERNS``.  With ``undo``, dates and numbers are turned back."""
     email = F.concat(_name(F.lower(value), key, F.lit(12)), F.lit("@"),
                      _name(F.lower(F.substring_index(value, "@", -1)), key, F.lit(8)), F.lit(".invalid"))
@@ -119,20 +154,22 @@ def pseudonym(value: Column, key: str, undo: bool = False) -> Column:
             .when(value.rlike(r"^AKIA|[=:]"), hidden)
             .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), F.coalesce(date, value))
             .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), ip)
-            .when((F.length(_digits(value)) > 12) & ~value.startswith("+"), _with_digits(value, _card(_digits(value), key, undo)))
+            .when(value.rlike(LONG_NUMBER), _hidden_card(value, key, undo, valid_cards))
             .otherwise(F.concat(country, _with_digits(number, permute_digits(_digits(number), key, undo)))))
 
 
-def pseudonymise(docs: DataFrame, key: str, undo: bool = False) -> DataFrame:
+def pseudonymise(docs: DataFrame, key: str, undo: bool = False, valid_cards: bool = False) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and their number in a new column ``replaced``.
 
     ``key`` decides the pseudonyms; keep it secret and use the same one wherever equal values are to stay linked.
+    With ``valid_cards``, long numbers whose check digit is wrong are no cards and stay as they are; undo with the same setting.
     A null text stays null with 0 replaced, and so does any text without matches.  All other columns stay as they are,
     except one called ``replaced``, which is overwritten.
     """
     text = F.col("text")
     hinted = text.rlike(HINT)
-    new = F.zip_with(F.split(text, ANY, -1), F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, key, undo)),
+    new = F.zip_with(F.split(text, ANY, -1), F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: pseudonym(m, key, undo, valid_cards)),
                      lambda between, name: F.concat(between, F.coalesce(name, F.lit(""))))
-    count = F.when(hinted, F.regexp_count(text, F.lit(ANY))).otherwise(0)
+    personal = F.filter(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), lambda m: ~m.rlike(LONG_NUMBER) | _card_place(_digits(m), m, True).isNotNull())
+    count = F.when(hinted, F.size(personal) if valid_cards else F.regexp_count(text, F.lit(ANY))).otherwise(0)
     return (docs.withColumns({"replaced": F.coalesce(count, F.lit(0)), "text": F.when(hinted, F.array_join(new, "")).otherwise(text)}))

@@ -86,4 +86,4 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data, and how many there are."""
-    return pseudonymise(read_table(spark, folder, "documents"), pseudonym_key()).select("doc_id", "text", "replaced")
+    return pseudonymise(read_table(spark, folder, "documents"), pseudonym_key(), valid_cards=True).select("doc_id", "text", "replaced")

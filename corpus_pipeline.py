@@ -37,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put pseudonyms in place of personal data."""
-    return pseudonymise(docs, pseudonym_key()).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    hidden = pseudonymise(docs, pseudonym_key(), valid_cards=True)
+    return hidden.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
