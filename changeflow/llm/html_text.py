@@ -3,7 +3,8 @@
 A page is read as blocks of text, each with the path of tags from the root to it.  For each path, the text length and the
 punctuation per block are added up: running text has much of both, while menus and notices have little.  These ratios
 are smoothed over neighbouring blocks, fused into one score per path, and paths above a threshold are content.
-The smallest part of the page that holds the content is the article; its headings and short lines belong to it too.
+The article or main element that holds the content is the article, or else the smallest part of the page that does; its headings and short
+lines belong to it too.
 """
 
 from __future__ import annotations
@@ -148,15 +149,17 @@ def main_text(page: str | None) -> str:
     blocks = page_blocks(page or "")
     if not blocks:
         return ""
-    for region in ("article", "main"):
-        inside = [b for b in blocks if any(name.partition(".")[0] == region for name in b.path)]
-        if inside:
-            blocks = inside
-            break
+    tags = {name.partition(".")[0] for b in blocks for name in b.path}
+    region = next((tag for tag in ("article", "main") if tag in tags), None)
+    if region:
+        blocks = [b for b in blocks if any(name.partition(".")[0] == region for name in b.path)]
     content = content_paths(blocks)
     first, last = min(content), max(content)
     shared = next((i for i, (x, y) in enumerate(zip(first, last)) if x != y), min(len(first), len(last)))
     root = first[:shared]
+    outermost = next((i for i, name in enumerate(root) if name.partition(".")[0] == region), None)
+    if outermost is not None:
+        root = root[:outermost + 1]
     while root and root[-1].partition(".")[0] not in CONTAINERS:
         root = root[:-1]
     kept = [b for b in blocks if b.path[:len(root)] == root and (b.path in content or 2 * b.linked <= len(b.text))]

@@ -25,6 +25,14 @@ def test_furniture_is_left_out(wrap):
     assert main_text(page) == "\n".join(["Head", *PARAGRAPHS])
 
 
+@pytest.mark.parametrize("region", ["article", "main"])
+def test_all_parts_of_an_article_are_kept(region):
+    body = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    page = (f'<body><nav>{MENU}</nav><{region}><h1>Title</h1><div class="entry">{body}</div>'
+            f'<section><h2>Steps</h2><ul><li>Stir</li><li>Wait</li></ul><pre>x = 1</pre></section></{region}><p>Elsewhere, on the page.</p></body>')
+    assert main_text(page) == "\n".join(["Title", *PARAGRAPHS, "Steps", "Stir", "Wait", "x = 1"])
+
+
 def test_pages_table(spark):
     rows = [(1, "http://a", "<p>x, y.</p>", 7), (None, None, None, 7), (3, "u", "<p>word, " * 30_000, 7)]
     got = {r["page_id"]: r for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()}
