@@ -41,7 +41,7 @@ def held_out(doc_id: Column) -> Column:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near copies it belongs to, and whether it is the one to keep."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents"), similarity=0.85)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,9 @@ from changeflow.llm.quality import score_quality, train_quality
 from changeflow.llm.queries import LEAST_QUALITY, held_out, pseudonym_key, tokenizer_file
 from changeflow.sources.tables import read_table
 
+#: Documents whose word shingles are at least this similar are near copies.
+LEAST_SIMILARITY = 0.8
+
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier takes for junk; it learns from the folder's labels."""
@@ -30,7 +33,7 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies.  Documents without an id aren't compared and stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    kept = near_duplicates(docs, LEAST_SIMILARITY).where("kept and doc_id is not null").select("doc_id")
     named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 

@@ -21,3 +21,11 @@ def test_stages_keep_columns_and_clean_documents(spark):
 
     mixed = pipeline.mix(spark, hidden, "")
     assert mixed.columns == docs.columns and {r["text"] for r in mixed.collect()} <= {r["text"] for r in found.values()}
+
+
+def test_copies_with_a_similarity_of_four_fifths_are_dropped(spark):
+    words = [f"word{i}" for i in range(104)]
+    # 100 shingles each, of which 90 are common: a similarity of 90 / 110.
+    texts = [" ".join(words), " ".join(words[:94] + [f"other{i}" for i in range(10)])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], SCHEMA)
+    assert [r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
