@@ -2,7 +2,7 @@
 
 Trust starts at hosts that the rules allow and follows links: who is linked from good hosts is probably good.  Distrust starts at blocked hosts and
 goes against links: who links to bad hosts is probably bad.  Both are personalised PageRanks over the links between hosts, with a host
-and its parent domain linked both ways.  A host is blocked if distrust outweighs trust.
+and all domains above it linked both ways.  A host is blocked if distrust outweighs trust.
 
 Everything here runs as DataFrame operations.
 """
@@ -41,11 +41,12 @@ def _domains(host: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(a, b): the host of a page links to another host, or one is the other's parent domain."""
+    """(a, b): the host of a page links to another host, or one is a domain above the other, but no top-level one."""
     hosts = pages.select(url_host(F.col("url")).alias("a"), F.regexp_extract_all(F.col("html"), F.lit(LINK), F.lit(1)).alias("to"))
     links = hosts.select("a", F.explode(F.array_distinct("to")).alias("b")).withColumn("b", F.lower("b")).distinct()
     known = hosts.select("a").union(links.select("b")).distinct()
-    parents = known.select("a", F.regexp_extract("a", r"^[^.]+\.(.+\..+)$", 1).alias("b"))
+    named = known.where(~F.col("a").rlike(r"^[\d.:]+$"))
+    parents = named.select("a", F.explode(_domains(F.col("a"))).alias("b")).where(F.col("b").rlike(r"^.+\..+$"))
     return links.union(parents).union(parents.select("b", "a")).where("a <> '' and b <> '' and a <> b").distinct()
 
 

@@ -35,3 +35,11 @@ def test_rules_and_spreading(spark):
 
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
+
+
+def test_hosts_are_linked_to_all_domains_above_them(spark):
+    from changeflow.llm.url_filter import host_links
+
+    pages = spark.createDataFrame([("http://www.name.example.net/", None), ("http://10.0.0.1/", None)], "url string, html string")
+    up = {("www.name.example.net", "name.example.net"), ("www.name.example.net", "example.net")}
+    assert {tuple(r) for r in host_links(pages).collect()} == up | {(b, a) for a, b in up}
