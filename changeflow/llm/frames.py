@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +43,13 @@ class Scratch:
         self.root += "-next"
         return stored
 
+    def clear(self) -> None:
+        """Remove all tables stored here, once nothing reads them any more."""
+        for path in self.paths:
+            delete_own(self.spark, path)
+        self.paths = []
+        self.root += "-next"
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b); component is the smallest id reachable.
@@ -75,3 +88,46 @@ def numbered(df: DataFrame, order: list[Column], name: str, scratch: Scratch) ->
         return ranged.withColumn(name, F.col("_place")).drop("_range", "_place")
     start = F.element_at(F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]), F.col("_range"))
     return ranged.withColumn(name, F.col("_place") + start.cast("long")).drop("_range", "_place")
+
+
+def _places(group: str, name: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, count = None, 0
+        for batch in batches:
+            keys = batch.column(group)
+            if not len(keys):
+                continue
+            begins = np.append(np.flatnonzero(np.append(True, pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False))), len(keys))
+            places = np.arange(len(keys)) - np.repeat(begins[:-1], np.diff(begins))
+            if keys[0].as_py() == last:
+                places[:begins[1]] += count
+            last, count = keys[-1].as_py(), int(places[-1]) + 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(keys), TaskContext.get().partitionId(), np.int32)), pa.array(places)],
+                                             [*batch.schema.names, "_range", name])
+    return run
+
+
+def placed(df: DataFrame, group: str, order: list[str], name: str, scratch: Scratch, among: list[str] | None = None) -> DataFrame:
+    """``df`` with each row's place within its group, from 0, in ascending order; groups may have any size.
+
+    ``group`` is a column without nulls.  Rows are dealt to ranges by it and by ``among`` (``order`` unless given; columns that are
+    short), then sorted and counted there.  Only a range's first group can have begun in earlier ranges: how many
+    rows it has there comes from one small row per range.
+    """
+    ranged = df.repartitionByRange(group, *(among or order)).sortWithinPartitions(group, *order)
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + ["_range int", f"`{name}` long"])
+    stored = scratch.store(ranged.mapInArrow(_places(group, name), schema))
+    ends = stored.groupBy("_range").agg(F.min(group).alias("first"), F.max(F.struct(group, name)).alias("last")).orderBy("_range").collect()
+    ahead, last, count = [], None, 0
+    for r in ends:
+        before = count if r["first"] == last else 0
+        if before:
+            ahead.append((r["_range"], r["first"], before))
+        count = r["last"][1] + 1 + (before if r["last"][0] == r["first"] else 0)
+        last = r["last"][0]
+    if not ahead:
+        return stored.drop("_range")
+    kind = df.schema[group].dataType.simpleString()
+    earlier = F.broadcast(df.sparkSession.createDataFrame(ahead, f"_range int, `{group}` {kind}, _before long"))
+    return (stored.join(earlier, ["_range", group], "left").withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0)))
+            .select(*df.columns, name))

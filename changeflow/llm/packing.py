@@ -11,93 +11,25 @@ interchangeable, so each step places many at once.
 from __future__ import annotations
 
 import bisect
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import Scratch
+from .tokens import worker_encoder
 from .words import text_blocks
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
 PLAN = "length int, first long, last long, sequence long, offset int"
-#: Encoded words that a worker remembers before it forgets those not met again since.
-REMEMBERED_WORDS = 100_000
-#: A special token of the tokenizer, put between words that are encoded together.
-SEPARATOR = " <|endoftext|> "
-
-
-class WordEncoder:
-    """Token ids of whole texts for tokenizers that lower-case and never join characters across blanks.
-
-    Each distinct word is encoded once and remembered for a while; ids are little-endian 32-bit integers.
-    """
-
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.separator = self.tokenizer.token_to_id(SEPARATOR.strip())
-        normal, pieces = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.splits_marks = bool(normal and pieces) and [
-            p for p, _ in pieces.pre_tokenize_str(normal.normalize_str("abc, de."))] == ["abc", ",", "de", "."]
-        self.marks = {m: self.tokenizer.encode(m.decode(), add_special_tokens=False).ids[0].to_bytes(4, "little") for m in (b".", b",")}
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> None:
-        """Remember the ids of new words.
-
-        Plain letters, with or without a full stop or comma, go straight to the tokenizer's model if it takes them
-        apart like that; all others are encoded together, with a special token after each.
-        """
-        known, older, model, others = self.known, self.older, self.tokenizer.model, []
-        for word in words:
-            letters = word[:-1] if word[-1:] in (b".", b",") else word
-            if self.splits_marks and letters.isalpha() and letters.islower():
-                ids = known.get(letters) or older.get(letters)
-                if ids is None:
-                    ids = known[letters] = b"".join([t.id.to_bytes(4, "little") for t in model.tokenize(letters.decode())])
-                known[word] = ids if letters is word else ids + self.marks[word[-1:]]
-            elif b"<|" in word:
-                ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-                known[word] = np.array(ids, "<u4").tobytes()
-            else:
-                others.append(word)
-        lines = [others[i:i + 50] for i in range(0, len(others), 50)]
-        texts = [SEPARATOR.join([w.decode("utf-8", "replace") for w in line] + [""]) for line in lines]
-        for line, coded in zip(lines, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(coded.ids, "<u4")
-            raw, start = ids.tobytes(), 0
-            for word, end in zip(line, (np.flatnonzero(ids == self.separator) * 4).tolist()):
-                known[word] = raw[start:end]
-                start = end + 4
-
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        # Special tokens are told by their exact case, so texts that may hold one stay as they are.
-        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known, self.older = {}, self.known
-        known, older, new = self.known, self.older, []
-        for word in {word for words in split for word in words}.difference(known):
-            if word in older:
-                known[word] = older[word]
-            else:
-                new.append(word)
-        self._encode_words(new)
-        for words in split:
-            yield b"".join(map(known.__getitem__, words))
 
 
 def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(tokenizer_json), TaskContext.get().partitionId()
         placed: dict[int, int] = defaultdict(int)
         end = end_id.to_bytes(4, "little")
         for batch in batches:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_work_dir
 from ..sources.tables import read_table
 from .html_text import extract_main_text
 from .licences import find_licences
@@ -16,6 +17,7 @@ from .neighbours import nearest_neighbours
 from .packing import pack_documents
 from .pseudonyms import pseudonymise
 from .quality import score_quality, train_quality
+from .token_files import read_token_files, write_token_files
 from .url_filter import judge_urls
 
 #: Texts that score less are taken for junk.
@@ -25,8 +27,8 @@ URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow",
              ("block", "net", "/es/"), ("block", "net", "/fr/")]
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def pseudonym_key() -> str:
@@ -87,3 +89,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def private_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data, and how many there are."""
     return pseudonymise(read_table(spark, folder, "documents"), pseudonym_key(), valid_cards=True).select("doc_id", "text", "replaced")
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as read back from compact token files: its place in the corpus, its length and a checksum of its ids."""
+    files = new_work_dir(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), files, end_id=2)
+    return read_token_files(spark, files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from changeflow.llm.packing import WordEncoder, pack_documents, plan_sequences
+from changeflow.llm.packing import pack_documents, plan_sequences
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 needs_tokenizer = pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
@@ -68,15 +68,6 @@ def test_large_counts_fill_sequences():
     assert len(rows) < 20_000 and used <= 1.01 * least
 
 
-@needs_tokenizer
-def test_word_by_word_equals_whole_texts():
-    texts = ["", " a\tb ", "Don't STOP!! it's 12,5% Ünïté é  x\u001cy <|endoftext|> 日本語", "x" * 5000, "The end. the, End ... a., <|ENDOFTEXT|> b<|startoftext|>. ÉTÉ, été. I.", "ΟΔΟΣ ὈΔΥΣΣΕΎΣ ok"]
-    encoder, whole = WordEncoder(open(TOKENIZER, encoding="utf-8").read()), Tokenizer.from_file(TOKENIZER)
-    got = list(encoder.encode([t.encode() for t in texts]))
-    want = [b"".join(i.to_bytes(4, "little") for i in whole.encode(t, add_special_tokens=False).ids) for t in texts]
-    assert got == want
-
-
 @needs_tokenizer
 def test_documents_come_back_whole(spark):
     rows = [(1, "word " * 5000, 9), (2, None, 9), (3, "", 9), (4, "a short text", 9), (4, "a short text", 9), (None, "no id", 9)]
