@@ -109,36 +109,48 @@ class Decoder:
         return out.T.ravel()[:count]
 
 
-def _tokenise(tokenizer_json: str, end_id: int):
+def _tokenise(tokenizer_json: str, end_id: int, width: str):
+    """Each document's ids, and in a last row how often each id occurred in the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = worker_encoder(tokenizer_json), end_id.to_bytes(4, "little")
+        encoder, counts = worker_encoder(tokenizer_json), np.zeros(end_id + 1, np.int64)
+
+        def out(doc_ids: pa.Array, ids: list, counted: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary()), pa.array(counted, pa.binary())], ["doc_id", "ids", "counts"])
+
         for batch in batches:
             for first, last, raw, offsets in text_blocks(batch.column("text")):
-                texts = [raw[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first),
-                                                  pa.array([ids + end for ids in encoder.encode(texts)], pa.binary())], ["doc_id", "ids"])
+                coded = list(encoder.encode([raw[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]))
+                ids = np.frombuffer(b"".join(coded), "<u4")
+                own = np.bincount(ids, minlength=end_id + 1)
+                counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
+                counts[:len(own)] += own
+                counts[end_id] += len(coded)
+                narrow, ends = ids.astype(width).tobytes(), (np.cumsum([0, *map(len, coded)]) // 4 * int(width[-1])).tolist()
+                end = np.array(end_id, width).tobytes()
+                yield out(batch.column("doc_id").slice(first, last - first), [narrow[a:b] + end for a, b in zip(ends[:-1], ends[1:])], [None] * len(coded))
+        yield out(pa.nulls(1, pa.int64()), [None], [counts.astype("<i8").tobytes()])
     return run
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros(0, np.int64)
     for batch in batches:
-        for _, _, raw, offsets in text_blocks(batch.column("ids"), 1 << 22):
-            own = np.bincount(raw[offsets[0]:offsets[-1]].view("<u4"))
-            counts = np.pad(counts, (0, max(0, len(own) - len(counts))))
-            counts[:len(own)] += own
-    ids = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
+        for counted in batch.column("counts"):
+            own = np.frombuffer(counted.as_py(), "<i8")
+            totals = np.pad(totals, (0, max(0, len(own) - len(totals))))
+            totals[:len(own)] += own
+    ids = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "n"])
 
 
-def _write_frames(lengths: np.ndarray):
+def _write_frames(lengths: np.ndarray, width: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, _ = canonical_codes(lengths)
+        (codes, _), size_of = canonical_codes(lengths), int(width[-1])
         shard, first, waiting, size = TaskContext.get().partitionId(), 0, [], 0
 
         def frame() -> pa.RecordBatch:
-            bits, checkpoints = encode_bits(np.frombuffer(b"".join([ids for _, ids in waiting]), "<u4"), lengths, codes)
-            row = [shard, first, [doc_id for doc_id, _ in waiting], [len(ids) // 4 for _, ids in waiting], checkpoints, bits]
+            bits, checkpoints = encode_bits(np.frombuffer(b"".join([ids for _, ids in waiting]), width), lengths, codes)
+            row = [shard, first, [doc_id for doc_id, _ in waiting], [len(ids) // size_of for _, ids in waiting], checkpoints, bits]
             types = (pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)],
                                               ["shard", "first", "doc_ids", "n_tokens", "checkpoints", "bits"])
@@ -146,7 +158,7 @@ def _write_frames(lengths: np.ndarray):
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
                 waiting.append((doc_id, ids.as_py()))
-                size += len(waiting[-1][1]) // 4
+                size += len(waiting[-1][1]) // size_of
                 if size >= FRAME:
                     yield frame()
                     first, waiting, size = first + size, [], 0
@@ -180,19 +192,23 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     and rows without a doc_id come first.  An empty table gives files without documents.  Texts of any length stay whole,
     each in one frame.  Further columns are ignored.
     """
+    from tokenizers import Tokenizer
+
     spark = docs.sparkSession
     scratch = Scratch(spark, "token-files")
     with open(tokenizer_file, encoding="utf-8") as f:
         tokenizer_json = f.read()
+    width = "<u2" if max([end_id, *Tokenizer.from_str(tokenizer_json).get_vocab(True).values()]) < 1 << 16 else "<u4"
     coded = scratch.store(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                          .mapInArrow(_tokenise(tokenizer_json, end_id), "doc_id long, ids binary"))
+                          .mapInArrow(_tokenise(tokenizer_json, end_id, width), "doc_id long, ids binary, counts binary"))
     # At most one row per id of the vocabulary.
-    counts = coded.select("ids").mapInArrow(_count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = (coded.where("counts is not null").select("counts").mapInArrow(_add_counts, "id long, n long")
+              .groupBy("id").agg(F.sum("n").alias("n")).toPandas())
     totals = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     totals[counts["id"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     lengths = code_lengths(totals)
-    ordered = coded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(_write_frames(lengths), FRAMES).write.parquet(f"{folder}/frames")
+    ordered = coded.where("counts is null").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered.mapInArrow(_write_frames(lengths, width), FRAMES).write.parquet(f"{folder}/frames")
     used = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id long, length int").coalesce(1).write.parquet(f"{folder}/lengths")
     (spark.read.parquet(f"{folder}/frames").select("shard", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))

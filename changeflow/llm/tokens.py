@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,8 +23,8 @@ WIDE_STRETCH = re.compile(f"[{WIDE_BLANKS}]*[^{WIDE_BLANKS}]+|[{WIDE_BLANKS}]+")
 WIDE_SIGNS = tuple(s.encode() for s in ("\x85", "\xa0", "\u1680", "\u205f", "\u3000"))
 WIDE_SPACE = re.compile(b"\xe2\x80[\x80-\x8a\xa8\xa9\xaf]")
 LINES_AS_SPACES = bytes.maketrans(b"\n", b" ")
-#: Letters with or without a line break or space before them and a full stop or comma after them.
-PLAIN = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Letters with or without a line break or space before them and a run of signs after them, which no apostrophe begins.
+PLAIN = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)((?!')[!-/:-@[-`{-~]*)")
 
 
 def _byte_signs() -> dict[int, str]:
@@ -62,9 +63,10 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model, self.signs = self.tokenizer.model, _byte_signs()
         self.drops_blanks = self._whole("a \n b") == self._whole("a b")
-        self.marks = {mark: self._whole(mark) for mark in ("", ".", ",", "\n")}
+        self.space = self.signs[32]
+        self.marks = {mark: self._whole(mark) for mark in ("", "\n")}  # runs of signs, too, as they are met
         self.known = Remembered(self._stretch)
-        for sample in ("Abc", "\nabc.", "Éa,", "abc") if self.drops_blanks else ("Abc", "\nabc.", " Éa,", "\n abc"):
+        for sample in ("Abc", "\nabc.", "Éa,", "abc...") if self.drops_blanks else ("Abc", "\nabc.", " Éa,", "\n abc..."):
             if self._stretch((sample.lower() if self.drops_blanks else sample).encode()) != self._whole(sample):
                 raise ValueError("this kind of tokenizer is not supported")
 
@@ -78,14 +80,18 @@ class TextEncoder:
         if not plain:
             return self._whole(text)
         before, word, after = plain.groups()
-        key = word.encode()
-        ids = dict.get(self.known, key) if before or after else None
-        if ids is None:
-            shown = (word.lower().encode() if self.drops_blanks else key).decode("latin-1").translate(self.signs)
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(shown)])
-            if before or after:
-                self.known[key] = ids
-        return self.marks[before] + ids + self.marks[after]
+        if not before and not after:
+            return self._model_ids(word)
+        ids, signs = self.known[word.encode()], self.marks.get(after)
+        if signs is None:
+            signs = self.marks[after] = self._whole(after)
+        return self.marks[before] + ids + signs
+
+    def _model_ids(self, word: str) -> bytes:
+        if self.drops_blanks:
+            word = word.lower()
+        shown = word.replace(" ", self.space) if word.isascii() else word.encode().decode("latin-1").translate(self.signs)
+        return array("I", [token.id for token in self.model.tokenize(shown)]).tobytes()
 
     def _cut(self, text: bytes) -> list[bytes]:
         """Stretches that together make up a text for tokenizers that keep blanks; none of their tokens spans two."""

@@ -8,7 +8,8 @@ from changeflow.llm.tokens import TextEncoder
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 TEXTS = ["", " a\tb ", "Don't STOP!! it's 12,5% Ünïté é  x\u001cy <|endoftext|> 日本語", "x" * 5000,
          "The end. the, End ... a., <|ENDOFTEXT|> b<|startoftext|>. ÉTÉ, été. I.", "ΟΔΟΣ ὈΔΥΣΣΕΎΣ ok", " \n ", "é é ÿ ß ẞ", "a\0b \0 c",
-         "a \u00a0 b\u3000 c \n\n d\n\n\ne  \n", "q\r\n\r\nw  e\x85 r", "“hi”  there\u2003 \u2003x", "a\n\nb  c \nd\n e", "end\n\n", "end. \n", "\nstart"]
+         "a \u00a0 b\u3000 c \n\n d\n\n\ne  \n", "q\r\n\r\nw  e\x85 r", "“hi”  there\u2003 \u2003x", "a\n\nb  c \nd\n e", "end\n\n", "end. \n", "\nstart",
+         "word.'s it's. one,'s x's! a'b (c) d'' e.'re f$$$ g,%%% h-i j_k l\\ m[n] ÉÈ!! `o` {p}"]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
