@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.decode import ColumnRule, rule_for_spark_type
 from ..functions.envelope import changes
@@ -70,6 +71,27 @@ def replicate_all_job(spark: SparkSession, folder: str) -> DataFrame:
     return replicate_all(spark, folder)
 
 
+#: The source tables other than shipments, together: every column that one of them has.
+ALL_TABLES = """table_name string, id bigint, shipment_id bigint, carrier_id bigint, amount decimal(20,3), placed_at timestamp_ntz, status string,
+    remarks string, plate_no string, capacity_kg bigint, home_depot string, last_seen_on timestamp, active bigint, bid_id bigint, currency string,
+    paid_on date, memo string, key string, pending bigint, last_tick_on timestamp_ntz, owner string, truck_id bigint, lat double, lon double,
+    pinged_on bigint, accuracy_m string"""
+
+
+def replicate_all_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What one replication run leaves in every table but shipments, in one frame; columns that a table lacks are null."""
+    work = new_work_dir(spark, "replicate_all_tables")
+    replicate_all(spark, folder, work=work)
+    columns = StructType.fromDDL(ALL_TABLES).fields
+    together = spark.createDataFrame([], ALL_TABLES)
+    for table in sorted(fs.list_names(spark, f"{work}/tables")):
+        if table != SHIPMENTS:
+            rows = VersionedTable(spark, f"{work}/tables/{table}").read().withColumn("table_name", F.lit(table))
+            together = together.unionByName(rows.select(*[F.col(c.name).cast(c.dataType) if c.name in rows.columns else F.lit(None).cast(c.dataType).alias(c.name)
+                                                          for c in columns]))
+    return together
+
+
 def _typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Per shipments id whose last readable change is not a delete: the image typed to the snapshot's columns."""
     good = rp.classified(table_log(spark, folder, SHIPMENTS)).where((F.col("kind") == "change") & F.col("reason").isNull())
@@ -128,7 +150,8 @@ def warehouse_json_load_job(spark: SparkSession, folder: str) -> DataFrame:
     winners = rp.materialize(rp.latest_changes(classified.where((F.col("kind") == "change") & F.col("reason").isNull()), KEYS))
     observed, n, n_bytes = observed_schema_count_bytes(
         winners.select(F.when(~F.col("_delete"), F.col("after")).alias("after")))
-    declared = declared_rules(declared_columns(spark, folder, SHIPMENTS))
+    declared = declared_rules(current_columns(spark, folder, SHIPMENTS))
+    target = rp.with_declared_columns(target, declared)
     tcols = [(f.name, f.dataType.simpleString()) for f in target.schema.fields]
     rules = rp.image_rules(winners, declared, tcols, KEYS, True, observed)
     typed = rp.typed_changes(winners, rules, KEYS)

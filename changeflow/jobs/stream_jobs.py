@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.columns import catalog_rows, table_versions
+from ..operators.topics import scan_changelog
 from ..operators.typing import declared_rules
 from ..session import new_work_dir
 from ..sinks import fs
@@ -17,7 +19,7 @@ from ..sinks.state import KeyedStateTable
 from ..sinks.tables import VersionedTable
 from ..sources.tables import CHANGE_LOG_SCHEMA
 from ..streaming import jobs as sj
-from .common import catalog, declared_columns, snapshot
+from .common import change_log, declared_columns, history, snapshot
 from .config import DATABASE, DDL_TOPIC, SERVER, SHIPMENTS, topic_of
 from .typing_jobs import not_null_columns
 
@@ -99,9 +101,9 @@ def stream_schema_catalog_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def replicate_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "replicate_stream")
-    declared: dict[str, list] = {}
-    for r in catalog(spark, folder).collect():
-        declared.setdefault(r["table_name"], []).append(r)
+    tables = [r["topic"].split(".")[2] for r in scan_changelog(change_log(spark, folder), SERVER, DATABASE).select("topic").distinct().collect()]
+    versions = table_versions(history(spark, folder), DATABASE, tables)
+    declared = {t: catalog_rows(v[-1].columns) for t, v in versions.items()}
     for _ in range(RESTARTS):
         sj.replicate_stream(change_stream(spark, folder), SERVER, DATABASE, declared, f"{work}/tables",
                             {SHIPMENTS: snapshot(spark, folder)}, f"{work}/checkpoint", f"{work}/quarantine")

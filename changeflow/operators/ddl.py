@@ -280,6 +280,7 @@ _ADD_CONSTRAINT_NAME = rf"(?i)^ADD\s++(?:CONSTRAINT\s++(?!(?:PRIMARY|UNIQUE|FORE
 _RENAME_PAIR = rf"^({QUALIFIED})\s++(?i:TO)\s++({QUALIFIED})\s*$"
 _PLACE_AFTER = rf"(?i)\bAFTER\s++({IDENT})\s*$"
 _PLACE_FIRST = r"(?i)\bFIRST\s*$"
+_DEFAULT = rf"(?i)^(?:{SINGLE_QUOTED}|[^'])*?\bDEFAULT\s++((?:{SINGLE_QUOTED})++|[^\s',]++)"
 
 
 TYPE_PARTS = r"^(\w+)\s*(?:\((.*)\))?"
@@ -293,6 +294,14 @@ def _type_text(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"\s+", " "))
 
 
+def _default_text(definition: Column) -> Column:
+    """The constant that a column definition names as its default; null for NULL, none or an expression."""
+    given = F.regexp_extract(definition, _DEFAULT, 1)
+    text = F.transform(F.array(given), lambda g: F.when(g.startswith("'"), F.regexp_replace(g.substr(F.lit(2), F.length(g) - 2), "''", "'"))
+                       .when(g.rlike(r"^[-+]?[0-9]"), g).when(F.lower(g) == "true", "1").when(F.lower(g) == "false", "0"))
+    return text[0]
+
+
 def _added_columns(action: Column) -> Column:
     """``ADD (x int, y int)`` as one action for each column; any other action as it is."""
     group = F.regexp_extract(F.trim(action), _ADD_LIST, 1)
@@ -340,7 +349,8 @@ def _alter_actions(events: DataFrame) -> DataFrame:
     alter_rows = alters.select("offset", "stmt_pos", "db", F.col("action_pos").cast("int").alias("action_pos"),
                                "table_name", action.alias("action"), name.alias("name"),
                                new_name.alias("new_name"), new_type.alias("new_type"),
-                               after_col.alias("place_after"), blanked.rlike(_PLACE_FIRST).alias("place_first"))
+                               after_col.alias("place_after"), blanked.rlike(_PLACE_FIRST).alias("place_first"),
+                               _default_text(a).alias("default_text"))
     renames = st.where(F.col("stmt").rlike(RENAME_TABLE)).select(
         "offset", "stmt_pos", "event_db",
         F.posexplode(_items(F.regexp_extract("stmt", RENAME_TABLE, 1))).alias("action_pos", "pair"),
@@ -453,7 +463,7 @@ def declared_type_text_expr() -> Column:
 
 
 def column_events(events: DataFrame) -> DataFrame:
-    """Column-level DDL events: (table_name, seq, op, column_name, column_type, src_table).
+    """Column-level DDL events: (table_name, seq, op, column_name, column_type, src_table, place_after, place_first, default_text).
 
     ``op`` is ``reset`` (CREATE, LIKE or RENAME target starts over), ``gone`` (DROP, or the old
     name of a RENAME), ``copy`` (take ``src_table``'s columns as of ``seq``), ``add``, ``drop``,
@@ -492,7 +502,8 @@ def column_events(events: DataFrame) -> DataFrame:
                         (F.col(typ) if typ else F.lit(None).cast("string")).alias("column_type"),
                         (F.col(src) if src else F.lit(None).cast("string")).alias("src_table"),
                         (F.col("place_after") if placed else F.lit(None).cast("string")).alias("place_after"),
-                        (F.col("place_first") if placed else F.lit(False)).alias("place_first"))
+                        (F.col("place_first") if placed else F.lit(False)).alias("place_first"),
+                        (F.col("default_text") if placed else F.lit(None).cast("string")).alias("default_text"))
 
     parts = [
         creates.select("table_name", _seq(at_stmt).alias("seq"), F.lit("reset").alias("op")),
