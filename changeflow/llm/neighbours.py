@@ -21,7 +21,7 @@ from .frames import Scratch
 TABLES = 8
 DIRECTIONS = 4
 #: Cells that a query visits in each table.
-VISITS = 40
+VISITS = 80
 #: Rows and queries of one cell that one task compares; fuller cells are dealt to several.
 CELL_ROWS, CELL_QUERIES = 8192, 2048
 #: A cell's width as a share of the median distance between vectors, which is measured on so many.
@@ -101,13 +101,20 @@ def _nearest(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if queries.num_rows and rows.num_rows:
             asked, held = _vectors(queries.column("vector")), _vectors(rows.column("vector"))
             asked_ids, held_ids = queries.column("id").to_numpy(), rows.column("id").to_numpy()
-            squares, keep = (held ** 2).sum(1), min(most + 4, len(held))
-            for first in range(0, len(asked), 256):
-                some = asked[first:first + 256]
-                rough = squares - 2 * some @ held.T
-                near = np.argpartition(rough, keep - 1, 1)[:, :keep]
-                distance = np.sqrt(((some[:, None, :] - held[near]) ** 2).sum(2))
-                found.append((np.repeat(asked_ids[first:first + 256], keep), held_ids[near].ravel(), distance.ravel()))
+            # Rough distances are taken from the middle of the rows, as far-off vectors would lose their last digits.
+            middle, keep = held.mean(0), min(most, len(held))
+            centred = held - middle
+            squares = (centred ** 2).sum(1)
+            for first in range(0, len(asked), 64):
+                some = asked[first:first + 64]
+                rough = squares - 2 * (some - middle) @ centred.T
+                slack = 1e-9 * (squares.max() + ((some - middle) ** 2).sum(1))
+                query, row = np.nonzero(rough <= (np.partition(rough, keep - 1, 1)[:, keep - 1] + slack)[:, None])
+                distance = np.concatenate([np.sqrt(((some[query[a:a + 50_000]] - held[row[a:a + 50_000]]) ** 2).sum(1)) for a in range(0, len(row), 50_000)])
+                order = np.lexsort((held_ids[row], distance, query))
+                query, row, distance = query[order], row[order], distance[order]
+                nearest = np.arange(len(query)) - np.searchsorted(query, query) < keep
+                found.append((asked_ids[first + query[nearest]], held_ids[row[nearest]], distance[nearest]))
         query, near, distance = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2 + (np.zeros(0),)
         return pa.table({"query": query, "near": near, "distance": distance})
     return run

@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from changeflow.llm.neighbours import nearest_neighbours, visiting_order
+from changeflow.llm.neighbours import _nearest, nearest_neighbours, visiting_order
 
 
 def exact(ids, vectors, query, most):
@@ -60,3 +62,17 @@ def test_small_tables_outliers_and_any_length_get_all_neighbours(spark):
 def test_visits_start_at_home_and_never_repeat():
     order = visiting_order(4, 40)
     assert order[:2] == [(), (0,)] and len(set(order)) == 40
+
+
+def test_ties_go_to_the_smallest_ids():
+    ids, vectors = pa.array(range(100), pa.int64()), pa.array([row.tobytes() for row in np.eye(100)], pa.binary())
+    rows = pa.table({"id": ids, "vector": vectors}).take(np.random.default_rng(7).permutation(100))
+    found = _nearest(11)(rows.filter(pc.equal(rows["id"], 50)), rows)
+    assert found["near"].to_pylist() == [50, *range(10)]
+
+
+def test_far_off_vectors_keep_their_order(spark):
+    far = 1e6 + 1e-3 * np.random.default_rng(6).normal(size=(60, 4))
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(far)], "vec_id long, embedding array<double>")
+    got = [r["vec_id"] for r in nearest_neighbours(docs, F.col("vec_id") == 3).orderBy("rank").collect()]
+    assert len({i for i, _ in exact(list(range(60)), far, 3, 10)} & set(got)) >= 9
