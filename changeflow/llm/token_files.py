@@ -25,7 +25,9 @@ from .words import text_blocks
 #: The longest code in bits; longer only for vocabularies of more than 2 ** 18 ids.
 LONGEST_CODE = 18
 #: Ids between two checkpoints.
-BLOCK = 512
+BLOCK = 128
+#: Ids that are coded at once, a multiple of ``BLOCK``.
+PART = 1 << 15
 #: Ids after which a frame ends with the current document.
 FRAME = 1 << 18
 FRAMES = "shard int, first long, doc_ids array<long>, n_tokens array<long>, checkpoints binary, bits binary"
@@ -69,20 +71,26 @@ def canonical_codes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encode_bits(ids: np.ndarray, lengths: np.ndarray, codes: np.ndarray) -> tuple[bytes, bytes]:
-    """The coded ids, and the bit at which each block of them begins."""
-    size = lengths[ids]
-    ends = np.cumsum(size)
-    starts = ends - size
-    words = np.zeros((int(ends[-1]) if len(ids) else 0) // 32 + 2, np.uint64)
-    shifted = codes[ids] << (64 - (starts & 31) - size).astype(np.uint64)
-    word = starts >> 5
-    firsts = np.flatnonzero(np.diff(word, prepend=-1))
-    if len(ids):
-        words[word[firsts]] = np.add.reduceat(shifted >> np.uint64(32), firsts)
-        over = np.flatnonzero(shifted & np.uint64(0xFFFFFFFF))
+    """The coded ids, and the bit at which each block of them begins.  Ids are coded part by part, so that the work stays in the cache."""
+    table = codes << np.uint64(6) | lengths.astype(np.uint64)
+    words = np.zeros(int(lengths[ids].sum()) // 32 + 2, np.uint64)
+    at, checkpoints = 0, [np.zeros(0, np.int64)]
+    for first in range(0, len(ids), PART):
+        coded = table[ids[first:first + PART]]
+        size = (coded & np.uint64(63)).astype(np.int64)
+        ends = np.cumsum(size) + at
+        starts = ends - size
+        checkpoints.append(starts[::BLOCK])
+        shifted = (coded >> np.uint64(6)) << (64 - (starts & 31) - size).astype(np.uint64)
+        word = starts >> 5
+        begins = np.append(0, np.flatnonzero(word[1:] != word[:-1]) + 1)
+        words[word[begins]] |= np.add.reduceat(shifted >> np.uint64(32), begins)
         # Only the last code that begins in a word can reach into the next one.
-        words[word[over] + 1] |= shifted[over] & np.uint64(0xFFFFFFFF)
-    return words.astype(">u4").tobytes(), starts[::BLOCK].astype("<i8").tobytes()
+        over = shifted & np.uint64(0xFFFFFFFF)
+        reaching = np.flatnonzero(over)
+        words[word[reaching] + 1] |= over[reaching]
+        at = int(ends[-1])
+    return words.astype(">u4").tobytes(), np.concatenate(checkpoints).astype("<i8").tobytes()
 
 
 class Decoder:
@@ -92,19 +100,20 @@ class Decoder:
         self.longest = int(lengths.max(initial=1))
         _, order = canonical_codes(lengths)
         repeats = np.left_shift(1, self.longest - lengths[order])
-        self.table = np.repeat((order << 6 | lengths[order]).astype(np.int64), repeats)
-        self.table = np.concatenate((self.table, np.full((1 << self.longest) - len(self.table), 1, np.int64)))
+        self.table = np.repeat((order << 6 | lengths[order]).astype(np.int32), repeats)
+        self.table = np.concatenate((self.table, np.full((1 << self.longest) - len(self.table), 1, np.int32)))
 
     def decode(self, bits: bytes, checkpoints: bytes, count: int) -> np.ndarray:
         """All ids of a frame; its blocks advance together, one id each at a time."""
         at = np.frombuffer(checkpoints, "<i8").copy()
         words = np.frombuffer(bits, ">u4").astype(np.int64)
-        pairs = np.append(words[:-1] << 31 | words[1:] >> 1, 0)  # the next 63 bits of each word
+        # The next 63 bits of each word; the last block may read on past the end until the others are done.
+        pairs = np.append(words[:-1] << 31 | words[1:] >> 1, np.zeros(BLOCK * self.longest // 32 + 2, np.int64))
         out = np.empty((min(BLOCK, count), len(at)), np.uint32)
-        last, mask = len(pairs) - 1, (1 << self.longest) - 1
+        room, mask = 63 - self.longest, (1 << self.longest) - 1
         for step in out:
-            found = self.table[pairs[np.minimum(at >> 5, last)] >> (63 - self.longest - (at & 31)) & mask]
-            step[:] = found >> 6
+            found = self.table[pairs[at >> 5] >> (room - (at & 31)) & mask]
+            np.right_shift(found, 6, out=step, casting="unsafe")
             at += found & 63
         return out.T.ravel()[:count]
 
@@ -118,7 +127,7 @@ def _tokenise(tokenizer_json: str, end_id: int, width: str):
             return pa.RecordBatch.from_arrays([doc_ids, pa.array(ids, pa.binary()), pa.array(counted, pa.binary())], ["doc_id", "ids", "counts"])
 
         for batch in batches:
-            for first, last, raw, offsets in text_blocks(batch.column("text")):
+            for first, last, raw, offsets in text_blocks(batch.column("text"), 1 << 20):
                 coded = list(encoder.encode([raw[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]))
                 ids = np.frombuffer(b"".join(coded), "<u4")
                 own = np.bincount(ids, minlength=end_id + 1)
