@@ -18,6 +18,7 @@ from changeflow.llm.packing import pack_documents
 from changeflow.llm.pseudonyms import pseudonymise
 from changeflow.llm.quality import score_quality, train_quality
 from changeflow.llm.queries import LEAST_QUALITY, held_out, pseudonym_key, tokenizer_file
+from changeflow.operators.offsets import bounded_broadcast
 from changeflow.sources.tables import read_table
 
 #: Documents whose word shingles are at least this similar are near copies.
@@ -31,11 +32,22 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``own_id``: the doc_id, or a number of its own for each further text that rows with the same doc_id have."""
+    text_hash = F.xxhash64("text")
+    several = (docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_hash).alias("first_text"), F.max(text_hash).alias("last_text"))
+               .where("first_text < last_text").drop("last_text"))
+    other = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    return (docs.join(bounded_broadcast(several), "doc_id", "left")
+            .withColumn("own_id", F.when(F.coalesce(text_hash == F.col("first_text"), F.lit(True)), F.col("doc_id")).otherwise(other)).drop("first_text"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies.  Documents without an id aren't compared and stay."""
-    kept = near_duplicates(docs, LEAST_SIMILARITY).where("kept and doc_id is not null").select("doc_id")
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    """Keep one document of each group of near copies.  Documents without an id aren't compared and stay; so do different texts with one id."""
+    named = with_own_ids(docs)
+    kept = near_duplicates(named.select(F.col("own_id").alias("doc_id"), "text"), LEAST_SIMILARITY).where("kept and doc_id is not null")
+    ones = named.join(kept.select(F.col("doc_id").alias("own_id")), "own_id", "left_semi").dropDuplicates(["own_id"])
+    return ones.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
