@@ -29,3 +29,10 @@ def test_copies_with_a_similarity_of_four_fifths_are_dropped(spark):
     texts = [" ".join(words), " ".join(words[:94] + [f"other{i}" for i in range(10)])]
     docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)], SCHEMA)
     assert [r["doc_id"] for r in pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = ["one text of some words here", "another text that differs in all words", "another text that differs in all words", None]
+    docs = spark.createDataFrame([(7, t, "en", "web", len(t or "")) for t in texts] + [(9, texts[1], "en", "web", 1)], SCHEMA)
+    kept = pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(str(r["text"]) for r in kept.collect()) == sorted(map(str, {*texts}))
