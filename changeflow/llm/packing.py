@@ -24,12 +24,14 @@ from .tokens import worker_encoder
 from .words import text_blocks
 
 PIECES = "doc_id long, piece int, start long, length int, ids binary, part int, place long"
+#: Words that a worker remembers; few enough to leave room for what earlier jobs left in the same workers.
+REMEMBERED_WORDS = 350_000
 PLAN = "length int, first long, last long, sequence long, offset int"
 
 
 def _tokenise(tokenizer_json: str, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = worker_encoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = worker_encoder(tokenizer_json, REMEMBERED_WORDS), TaskContext.get().partitionId()
         placed: dict[int, int] = defaultdict(int)
         end = end_id.to_bytes(4, "little")
         for batch in batches:

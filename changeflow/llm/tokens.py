@@ -12,8 +12,8 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-#: Stretches that a worker remembers before it forgets those not met again since; about 200 bytes each.
-REMEMBERED = 700_000
+#: Stretches that a worker remembers, unless told otherwise, before it forgets those not met again since; about 200 bytes each.
+REMEMBERED = 900_000
 #: Longer stretches are encoded each time.
 LONGEST_REMEMBERED = 48
 STRETCH = re.compile(rb"[\t\n\v\f\r ]*[^\t\n\v\f\r ]+|[\t\n\v\f\r ]+")
@@ -56,7 +56,8 @@ class TextEncoder:
     For byte-level tokenizers, both those that keep blanks and those that drop them and lower-case the text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
         from tokenizers import Tokenizer
 
@@ -105,7 +106,7 @@ class TextEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.older = {}
             self.known = Remembered(self._stretch, self.known)
         ids_of = self.known.__getitem__
@@ -117,6 +118,6 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def worker_encoder(tokenizer_json: str) -> TextEncoder:
+def worker_encoder(tokenizer_json: str, remembered: int = REMEMBERED) -> TextEncoder:
     """This worker's encoder, which later tasks find with all that it remembers."""
-    return TextEncoder(tokenizer_json)
+    return TextEncoder(tokenizer_json, remembered)
