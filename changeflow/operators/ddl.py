@@ -593,7 +593,7 @@ def evolve_catalog(events: DataFrame) -> DataFrame:
         # are few, so numbering them in a window is bounded.
         order = F.row_number().over(Window.partitionBy("dst", "at").orderBy("seq")).cast("long")
         copied = kept.select(F.col("dst").alias("table_name"), _seq(F.col("at.major"), order).alias("seq"),
-                             "op", "column_name", "column_type", "src_table", "place_after", "place_first")
+                             "op", "column_name", "column_type", "src_table", "place_after", "place_first", "default_text")
         resolved = copies.select(F.col("dst").alias("table_name"), F.col("at").alias("seq"))
         still_pending = pending.join(resolved, ["table_name", "seq"], "left_anti")
         ev = _cut(ev.where(F.col("op") != "copy").unionByName(copied).unionByName(still_pending)
