@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+SECRET_LABEL = r"(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?)"
+#: Letters and digits mixed, but neither a call, nor a subscript, nor an attribute such as settings2.api_key.
+SECRET_VALUE = (r"(?=[\w+/.-]*\d)(?=[\w+/.-]*[A-Za-z])(?![A-Za-z_]\w{0,29}(?:\.[A-Za-z_]\w{0,29})+(?![\w+/.-]))[\w+/.-]{8,}+(?![(\[])")
 #: What counts as personal data, in the order in which they are tried.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[\w][\w.+%-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?[\w+/.-]{8,}[\"']?)",
+    "secret": rf"\bAKIA[0-9A-Z]{{16}}\b|{SECRET_LABEL}{SECRET_VALUE}[\"']?",
     "date": r"(?<![\d.-])(?:1[89]|20|21)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!-?\d)",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\d(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
