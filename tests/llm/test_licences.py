@@ -49,3 +49,37 @@ def test_short_notices(spark):
     notices = {"All rights reserved.": "unknown", "Photo: CC BY 4.0": "CC-BY", "Text: CC BY-SA": "CC-BY-SA", "Data: CC0 1.0": "CC0", "Code: GPL v3": "GPL", "GPL": "unknown"}
     got = find_licences(spark.createDataFrame([(1, "\n".join(notices))], "doc_id long, text string")).collect()
     assert {r["notice"]: r["licence"] for r in got} == notices
+
+
+MIT_TEXT = f"""MIT License
+
+Copyright (c) 2020 A. Writer
+
+{WRAPPED["MIT"]}, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
+
+def test_similar_licences_denials_and_whole_texts(spark):
+    notices = {
+        "Photo: CC BY-ND 4.0": "CC-BY-ND", "Text: CC BY-NC-SA 4.0": "CC-BY-NC-SA", "Plan: CC BY-NC-ND": "CC-BY-NC-ND", "MIT License": "MIT", "Not released under the MIT License.": "unknown",
+        WRAPPED["GPL"].replace("General", "Affero General"): "AGPL",
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation": "LGPL",
+        MIT_TEXT: "MIT",
+    }
+    rows = [(i, f"A line before.\n\n{n}\n\nA line after.") for i, n in enumerate(notices)] * 2
+    got = find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["notice"], r["licence"]) for r in got) == sorted([(i, *n) for i, n in enumerate(notices.items())] * 2)
+
+
+def test_ordinary_sentences_are_no_notices(spark):
+    """None of these sentences is among those that the classifier learns from."""
+    sentences = ["The toaster has a warranty of two years.", "The hunter showed a licence to the warden.", "Copyright law protects authors for decades.", "Entry is free of charge on Sundays.",
+                 "Her cousin works in licensing at a film studio.", "Drivers must carry their license at all times.", "The book entered the public domain in 1953."]
+    assert find_licences(spark.createDataFrame([(1, "\n".join(sentences))], "doc_id long, text string")).collect() == []
