@@ -20,6 +20,9 @@ DAMPING = 0.85
 PASSES = 20
 #: Passes between two stored results.
 STORED_EVERY = 5
+#: Domains whose subdomains belong to different owners: co.uk and the like, and the usual hosting services.
+SHARED_DOMAIN = (r"^(?:(?:ac|co|com|edu|go|gob|gov|ltd|me|ne|net|nom|or|org|plc|sch)\.[a-z]{2}|(?:github|gitlab)\.io|(?:blogspot|wordpress|tumblr|substack|medium|weebly"
+                 r"|wixsite|herokuapp|appspot|livejournal|typepad|myshopify|amazonaws)\.com|(?:netlify|vercel|web|fly)\.app|(?:pages|workers)\.dev|readthedocs\.io|neocities\.org)$")
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -41,25 +44,24 @@ def _domains(host: Column) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(a, b): the host of a page links to another host, or one is a domain above the other, but no top-level one."""
+    """(a, b): the host of a page links to another host, or one is a domain above the other, but neither a top-level nor a shared one."""
     hosts = pages.select(url_host(F.col("url")).alias("a"), F.regexp_extract_all(F.col("html"), F.lit(LINK), F.lit(1)).alias("to"))
     links = hosts.select("a", F.explode(F.array_distinct("to")).alias("b")).withColumn("b", F.lower("b")).distinct()
     known = hosts.select("a").union(links.select("b")).distinct()
     named = known.where(~F.col("a").rlike(r"^[\d.:]+$"))
-    parents = named.select("a", F.explode(_domains(F.col("a"))).alias("b")).where(F.col("b").rlike(r"^.+\..+$"))
+    parents = named.select("a", F.explode(_domains(F.col("a"))).alias("b")).where(F.col("b").rlike(r"^.+\..+$") & ~F.col("b").rlike(SHARED_DOMAIN))
     return links.union(parents).union(parents.select("b", "a")).where("a <> '' and b <> '' and a <> b").distinct()
 
 
 def spread(links: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-    """Personalised PageRank of several kinds at once.
+    """Personalised PageRank of several kinds at once, times the number of seeds of that kind.
 
-    ``links`` (kind, a, b) carry rank from a to b; ``seeds`` (kind, host) are where it starts and restarts.
+    ``links`` (kind, a, b) carry rank from a to b; ``seeds`` (kind, host) are where it starts and restarts, with 1 for each.
     Returns (kind, host, rank); hosts that no rank reaches are absent.
     """
     degree = links.groupBy("kind", "a").agg(F.count("*").alias("degree"))
     shares = scratch.store(links.join(degree, ["kind", "a"]).select("kind", "a", "b", (F.lit(DAMPING) / F.col("degree")).alias("share")))
-    total = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = scratch.store(seeds.join(total, "kind").select("kind", "host", (1 / F.col("seeds")).alias("rank")))
+    start = scratch.store(seeds.select("kind", "host", F.lit(1.0).alias("rank")))
     restart = start.withColumn("rank", F.col("rank") * (1 - DAMPING))
     ranks = start
     for i in range(1, PASSES + 1):
@@ -78,7 +80,7 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]]) -> DataF
     path, rule (host and path, or null), verdict, and the host's trust and distrust.
 
     A null url, or one without ://, has an empty host and path.  Hosts that neither trust nor distrust reaches are allowed.
-    Null pages have no links.  Repeated rows each get a row, and further columns are ignored.
+    Null pages have no links, and pages of any length are read whole.  An empty table gives an empty one.  Repeated rows each get a row, and further columns are ignored.
     """
     spark = pages.sparkSession
     scratch = Scratch(spark, "url-filter")

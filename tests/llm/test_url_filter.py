@@ -1,4 +1,5 @@
 import re
+from collections import Counter, defaultdict
 
 from changeflow.llm.url_filter import judge_urls
 
@@ -43,3 +44,33 @@ def test_hosts_are_linked_to_all_domains_above_them(spark):
     pages = spark.createDataFrame([("http://www.name.example.net/", None), ("http://10.0.0.1/", None)], "url string, html string")
     up = {("www.name.example.net", "name.example.net"), ("www.name.example.net", "example.net")}
     assert {tuple(r) for r in host_links(pages).collect()} == up | {(b, a) for a, b in up}
+
+
+def test_shared_domains_do_not_link_their_names(spark):
+    rules = [("block", "shop.co.uk", "/"), ("block", "spam.github.io", "/")]
+    urls = ["http://shop.co.uk/", "http://school.co.uk/", "http://www.shop.co.uk/", "http://spam.github.io/", "http://docs.github.io/"]
+    pages = spark.createDataFrame([(i, u, None) for i, u in enumerate(urls)], "page_id long, url string, html string")
+    assert [r["verdict"] for r in judge_urls(pages, rules).orderBy("page_id").collect()] == ["block", "allow", "block", "block", "allow"]
+
+
+def test_ranks_and_number_of_seeds(spark):
+    """One blocked host among many allowed ones, against ranks by plain repeated sums; a page with very many links and repeated rows are among them."""
+    links = {"bad.org": ["mid.org"], "mid.org": ["bad.org", "good0.com"], **{f"good{i}.com": ["mid.org", "far.org"] for i in range(40)},
+             "wide.org": [f"leaf{i}.org" for i in range(3000)] + ["bad.org"]}
+    rows = [(i, f"http://{a}/", " ".join(f'<a href="https://{b}/x">y</a>' for b in to)) for i, (a, to) in enumerate(links.items())]
+    got = {r["host"]: r for r in judge_urls(spark.createDataFrame(rows + rows[:3], "page_id long, url string, html string"), [("allow", "com", "/"), ("block", "bad.org", "/")]).collect()}
+    edges = [(a, b) for a, to in links.items() for b in to]
+
+    def ranks(edges, seeds):
+        degree = Counter(a for a, _ in edges)
+        now = dict.fromkeys(seeds, 1.0)
+        for _ in range(20):
+            new = defaultdict(float, dict.fromkeys(seeds, 0.15))
+            for a, b in edges:
+                new[b] += 0.85 * now.get(a, 0.0) / degree[a]
+            now = new
+        return now
+    trust, distrust = ranks(edges, [a for a in links if a.endswith(".com")]), ranks([(b, a) for a, b in edges], ["bad.org"])
+    for host, row in got.items():
+        assert abs(row["trust"] - trust.get(host, 0)) < 1e-9 and abs(row["distrust"] - distrust.get(host, 0)) < 1e-9, host
+    assert got["mid.org"]["verdict"] == "allow" and got["wide.org"]["verdict"] == "block"
