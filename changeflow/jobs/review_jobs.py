@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +13,16 @@ from ..operators import audit, ddl, history, topics
 from ..operators import quarantine as qr
 from ..operators import triage as tr
 from ..operators.changes import keyed_changes
+from ..operators.columns import ColumnLists, catalog_rows
 from ..operators.references import comparable, orphaned_rows
 from ..operators.typing import declared_rules, decode_image, table_rules
-from ..plans.replicate import latest_changes, materialize
+from ..plans.late_changes import apply_late_changes
+from ..plans.replicate import latest_changes, materialize, replicate_table
 from ..session import new_work_dir
+from ..sinks.tables import VersionedTable
 from .common import change_log, current_columns, snapshot, table_log
 from .common import history as ddl_history
-from .config import DATABASE, KEY_COLUMNS, SERVER, SHIPMENTS
+from .config import DATABASE, KEY_COLUMNS, SERVER, SHIPMENTS, topic_of
 from .replication_jobs import replicate_shipments_job
 
 
@@ -42,6 +47,26 @@ def triage_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return triaged.select("topic", "partition", "offset", "reason", "id", "outcome")
 
 
+def apply_repaired_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse copy of shipments after a normal run and then the mended records; other tables with such records are brought up to date likewise."""
+    work = new_work_dir(spark, "apply_repaired")
+    log = topics.scan_changelog(change_log(spark, folder), SERVER, DATABASE)
+    tr.repaired(tr.triage(qr.with_reason(changes(log)))).write.parquet(f"{work}/repaired")
+    repaired = spark.read.parquet(f"{work}/repaired")
+    tables = sorted({r["topic"].split(".")[2] for r in repaired.select("topic").distinct().collect()} | {SHIPMENTS})
+    columns = ColumnLists(VersionedTable(spark, f"{work}/columns"), DATABASE).current(ddl_history(spark, folder), tables)
+
+    def bring_up(table: str) -> DataFrame:
+        store, applied = VersionedTable(spark, f"{work}/{table}"), VersionedTable(spark, f"{work}/applied/{table}")
+        declared = current_columns(spark, folder, table) if table == SHIPMENTS else catalog_rows(columns.get(table, ()))
+        run = replicate_table(spark, table_log(spark, folder, table), declared, snapshot(spark, folder) if table == SHIPMENTS else None,
+                              store, KEY_COLUMNS, applied=applied)
+        return apply_late_changes(spark, repaired.where(F.col("topic") == topic_of(table)), declared, store, applied, run.carried, KEY_COLUMNS)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(tables, pool.map(bring_up, tables)))[SHIPMENTS]
+
+
 def audit_target_job(spark: SparkSession, folder: str) -> DataFrame:
     """Where the warehouse copy of shipments disagrees with what the source held before the log began."""
     target = snapshot(spark, folder)

@@ -97,6 +97,7 @@ class TableResult:
     error: str | None = None
     n_changes: int = 0
     columns: list[str] = field(default_factory=list)
+    carried: list[str] = field(default_factory=list)  # the columns that the changes set
 
 
 def image_rules(winners: DataFrame, declared: list[ColumnRule], target_columns: list[tuple[str, str]] | None,
@@ -163,7 +164,8 @@ def apply_winners(spark: SparkSession, winners: DataFrame, n_changes: int | None
     merged = apply_changes(target, changes_df, keys, add_new_columns=add_new_columns, broadcast_rows=n_changes,
                            broadcast_bytes=n_bytes)
     path = store.commit(merged)
-    return TableResult(table="", status="ok", path=path, n_changes=n_changes, columns=merged.columns)
+    return TableResult(table="", status="ok", path=path, n_changes=n_changes, columns=merged.columns,
+                       carried=[r.name for r in rules])
 
 
 def store_quarantine(records: DataFrame, path: str) -> None:
@@ -176,13 +178,14 @@ def store_quarantine(records: DataFrame, path: str) -> None:
 def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_rows: list | Future,
                     target: DataFrame | None, store: VersionedTable, keys: list[str] | None = None,
                     add_new_columns: bool = True, quarantine_store: str | None = None,
-                    quarantine_mode: str = "append") -> TableResult:
+                    quarantine_mode: str = "append", applied: VersionedTable | None = None) -> TableResult:
     """Apply one table's records to its current-state table and commit a new version.
 
     ``table_log`` holds the table's log rows; ``declared_catalog_rows`` its latest CREATE TABLE
     columns (collected catalog rows, possibly empty); ``target`` the current state (None: start
     empty).  Bad records are written to ``quarantine_store`` when given (``quarantine_mode``
     ``overwrite`` makes a retried run rewrite the same folder instead of appending again).
+    ``applied`` receives each row's last applied change, for changes that come late (``late_changes``).
     ``declared_catalog_rows`` may be a Future, so the catalog can be built concurrently with
     the change-set aggregation.
     """
@@ -193,4 +196,8 @@ def replicate_table(spark: SparkSession, table_log: DataFrame, declared_catalog_
             .write.mode(quarantine_mode).parquet(quarantine_store)
     winners = both.where(~F.col("_bad")).select(*keys, "after", "_delete", "_fresh")
     declared = declared_catalog_rows.result() if isinstance(declared_catalog_rows, Future) else declared_catalog_rows
-    return apply_winners(spark, winners, None, declared, target, store, keys, add_new_columns)
+    result = apply_winners(spark, winners, None, declared, target, store, keys, add_new_columns)
+    if applied is not None:
+        from .late_changes import last_applied
+        applied.commit(last_applied(both.where(~F.col("_bad")), keys, "win_offset"))
+    return result
